@@ -101,3 +101,31 @@ def previous_in_stream(df: DataFrame, stream: Sequence[str], position: str,
     return (local.join(carry, [*stream, "_blk"], "left")
             .withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry"), F.lit(default)).cast("bigint"))
             .drop("_blk", "_prev", "_carry"))
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], ts: str, tie: str,
+                 carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Adds, for each row, the ``carry`` columns of the row before it within
+    ``keys`` in (``ts``, ``tie``) order; rows with a NULL ``ts`` are dropped.
+
+    The window runs per key and calendar day, so one busy key (a vehicle
+    passed through stations thousands of times, or a checkpoint with a whole
+    site's traffic) is spread over its days.  The first row of a day takes the
+    last row of the key's previous day from a per-(key, day) summary.
+    """
+    keys = list(keys)
+    carry = list(carry)
+    rows = df.where(F.col(ts).isNotNull()).withColumn("_day", F.to_date(F.col(ts)))
+    w = Window.partitionBy(*keys, "_day").orderBy(F.col(ts), F.col(tie))
+    for c in carry:
+        rows = rows.withColumn(f"_lag_{c}", F.lag(c, 1).over(w))
+    rows = rows.withColumn("_first", F.row_number().over(w) == 1)
+    last = rows.groupBy(*keys, "_day").agg(
+        F.max_by(F.struct(*carry), F.struct(F.col(ts), F.col(tie))).alias("_last"))
+    wd = Window.partitionBy(*keys).orderBy("_day")
+    carried = last.withColumn("_carry", F.lag("_last", 1).over(wd)).select(*keys, "_day", "_carry")
+    out = rows.join(carried, [*keys, "_day"], "left")
+    for c in carry:
+        out = out.withColumn(prefix + c, F.when(F.col("_first"), F.col(f"_carry.{c}"))
+                             .otherwise(F.col(f"_lag_{c}")))
+    return out.drop("_day", "_first", "_carry", *[f"_lag_{c}" for c in carry])

@@ -234,6 +234,24 @@ CPA3_SPACING_RULES: tuple[SpacingRule, ...] = (
     SpacingRule("1X1", option="1X1"),
 )
 
+# Spacing streams of the CPH line: car size, pairs that must not run back to
+# back, minimum gaps, one option and the roof colours.
+CPH_SPACING_RULES: tuple[SpacingRule, ...] = (
+    SpacingRule("large car", ("BA12C4", "BA12C5", "BA13D1", "BC21A7", "BC21A8"), car_kind="large"),
+    SpacingRule("small car", ("CA11U1", "CB22V3", "CC33W5", "CD44X7"), car_kind="small"),
+    SpacingRule("2.5T not back to back", ("BD30K2",), min_gap=2),
+    SpacingRule("no sunroof not back to back", ("BE44M1",), option="3FA", min_gap=2),
+    SpacingRule("series L not back to back", ("BE44M2",), min_gap=2),
+    SpacingRule("series A8 not back to back", ("BF50P3",), min_gap=2),
+    SpacingRule("series PA 2.0T not back to back", ("BG61Q9",), min_gap=2),
+    SpacingRule("series K not back to back", ("BH70R2",), min_gap=2),
+    SpacingRule("gap5", ("BJ82S4", "BK90T6"), min_gap=5),
+    SpacingRule("gap3", ("CE55Y9", "CF66Z2"), min_gap=3),
+    SpacingRule("8IV gap4", ("CG77A4", "CH88B6"), option="8IV", min_gap=4),
+    SpacingRule("1X1", option="1X1"),
+    SpacingRule("black roof", colours=("2T2T", "R8R8")),
+)
+
 SPACING_OPTIONS = ("1X1", "3FA", "8IV")
 SPACING_DAYS = 60
 

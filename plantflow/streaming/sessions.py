@@ -85,24 +85,26 @@ def run_session_stream(spark: SparkSession, root: str, sink: str, checkpoint: st
     return watermark_ms(query)
 
 
-def flush_open_sessions(spark: SparkSession, source: str, sink: str) -> None:
-    """Appends the sessions still open at the end of a bounded replay: those
-    made of rows later than the last appended session of their key."""
+_SCHEMA = ("werk string, status0 string, session_start timestamp_ntz, "
+           "session_end timestamp_ntz, passages bigint")
+
+
+def flush_open_sessions(spark: SparkSession, source: str, closed: str, out: str) -> None:
+    """Writes to ``out`` the sessions still open at the end of a bounded
+    replay: those made of rows later than the last closed session of their key."""
     rows = spark.read.schema(schemas.PASSAGES).parquet(source).where(F.col("mdatumzeit").isNotNull())
-    done = spark.read.schema("werk string, status0 string, session_start timestamp_ntz, "
-                             "session_end timestamp_ntz, passages bigint").parquet(sink)
+    done = spark.read.schema(_SCHEMA).parquet(closed)
     last = done.groupBy(*KEYS).agg(F.max("session_end").alias("_last"))
     tail = rows.join(last, KEYS, "left").where(F.col("_last").isNull() | (F.col("mdatumzeit") > F.col("_last")))
-    session_rows(tail.drop("_last")).write.mode("append").parquet(sink)
+    session_rows(tail.drop("_last")).write.mode("overwrite").parquet(out)
 
 
 def line_stop_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     """Replays the passages through the session stream, flushes the open
-    sessions and returns the session table with gaps."""
+    sessions and returns all sessions with their gaps."""
     base = sinks.fresh_location(spark, "line_stop_sessions")
     source = f"{root.rstrip('/')}/passages.parquet"
-    run_session_stream(spark, root, f"{base}/table", f"{base}/checkpoint")
-    flush_open_sessions(spark, source, f"{base}/table")
-    table = spark.read.schema("werk string, status0 string, session_start timestamp_ntz, "
-                              "session_end timestamp_ntz, passages bigint").parquet(f"{base}/table")
-    return with_gaps(table)
+    run_session_stream(spark, root, f"{base}/closed", f"{base}/checkpoint")
+    flush_open_sessions(spark, source, f"{base}/closed", f"{base}/open")
+    closed = spark.read.schema(_SCHEMA).parquet(f"{base}/closed")
+    return with_gaps(closed.unionByName(spark.read.schema(_SCHEMA).parquet(f"{base}/open")))

@@ -8,15 +8,13 @@ exactly once, and a restart resumes from the checkpoint without losing or
 repeating rows.
 
 A bounded replay (a backfill of a fixed set of files) ends with windows still
-open inside the watermark; ``flush_open_windows`` appends those from the
-source rows that are newer than the final watermark.  A live stream never
-calls it.
+open inside the watermark; ``flush_open_windows`` writes those, counted from
+the source rows after the last closed window, next to the stream's table.  A
+live stream never calls it.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +22,7 @@ from plantflow import schemas
 from plantflow.functions import clock
 from plantflow.operators import passages as P
 from plantflow.sources import sinks
-from plantflow.streaming.common import (event_instant, read_stream, wall_clock, wall_clock_of_ms,
-                                        watermark_ms)
+from plantflow.streaming.common import event_instant, read_stream, wall_clock, watermark_ms
 
 LATENESS = "12 days"
 SLICE = "2 minutes"
@@ -72,32 +69,37 @@ def run_slice_stream(spark: SparkSession, root: str, sink: str, checkpoint: str,
     return watermark_ms(query)
 
 
-def flush_open_windows(spark: SparkSession, source: str, sink: str, wm_ms: int | None) -> None:
-    """Appends the windows that end after the final watermark, computed from
-    the source rows inside them (end of a bounded replay)."""
+def _label_end():
+    """Wall-clock end of a labelled window ('24:00' ends at the next midnight)."""
+    at = F.concat_ws(" ", F.col("cal_date").cast("string"), F.col("time_slice")).try_cast("timestamp_ntz")
+    return F.when(F.col("time_slice") == "24:00", F.to_timestamp_ntz(F.date_add("cal_date", 1))).otherwise(at)
+
+
+def flush_open_windows(spark: SparkSession, source: str, closed: str, out: str) -> None:
+    """Writes to ``out`` the windows the stream has not appended to ``closed``
+    (end of a bounded replay).  The watermark closes windows in time order, so
+    these are the windows ending after the last appended one; they are counted
+    from the source rows inside them."""
+    done = spark.read.schema(_SCHEMA).parquet(closed)
+    last_end = done.select(F.max(_label_end())).first()[0]
     rows = spark.read.schema(schemas.PASSAGES).parquet(source)
-    if wm_ms is not None:
-        cut = wall_clock_of_ms(wm_ms) - _dt.timedelta(minutes=2)
-        rows = rows.where(F.col("mdatumzeit") > F.lit(cut))
+    if last_end is not None:
+        rows = rows.where(F.col("mdatumzeit") >= F.lit(last_end))
     tail = slice_counts(rows)
-    if wm_ms is not None:
-        end = wall_clock_of_ms(wm_ms)
-        start_wall = F.concat_ws(" ", F.col("cal_date").cast("string"),
-                                 F.col("time_slice")).try_cast("timestamp_ntz")
-        # A window ends after the watermark when its label time (the window
-        # end) is later than it; '24:00' labels end at the next midnight.
-        label_end = F.when(F.col("time_slice") == "24:00",
-                           F.to_timestamp_ntz(F.date_add("cal_date", 1)))\
-            .otherwise(start_wall)
-        tail = tail.where(label_end > F.lit(end))
-    tail.write.mode("append").parquet(sink)
+    if last_end is not None:
+        tail = tail.where(_label_end() > F.lit(last_end))
+    tail.write.mode("overwrite").parquet(out)
+
+
+_SCHEMA = "plant string, cal_date date, status0 string, time_slice string, passages bigint"
 
 
 def passage_slice_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Replays the passages through the stream, flushes what is still open
-    and returns the appended windows."""
+    and returns all windows."""
     base = sinks.fresh_location(spark, "passage_slice_stream")
     source = f"{root.rstrip('/')}/passages.parquet"
-    wm = run_slice_stream(spark, root, f"{base}/table", f"{base}/checkpoint")
-    flush_open_windows(spark, source, f"{base}/table", wm)
-    return spark.read.parquet(f"{base}/table").select(*COLUMNS)
+    run_slice_stream(spark, root, f"{base}/closed", f"{base}/checkpoint")
+    flush_open_windows(spark, source, f"{base}/closed", f"{base}/open")
+    closed = spark.read.schema(_SCHEMA).parquet(f"{base}/closed")
+    return closed.unionByName(spark.read.schema(_SCHEMA).parquet(f"{base}/open")).select(*COLUMNS)

@@ -7,6 +7,7 @@ skew handling), so a lookup that outgrows memory degrades instead of failing.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,24 @@ from plantflow import rules as R
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Row-count checks made recently in this process, by the plan's semantic hash,
+# so a lookup used by several steps of one job is counted once.  Entries
+# expire, so a long-lived session re-checks a table that may have grown.
+_CHECKED: dict[tuple[int, int], tuple[float, bool]] = {}
+CHECK_TTL_SECONDS = 600.0
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` if it holds at most ``max_rows`` rows, else return it
-    unchanged so Spark plans a shuffled join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    unchanged so Spark plans a shuffled join.  The count reads at most
+    ``max_rows + 1`` rows."""
+    key = (df.semanticHash(), max_rows)
+    now = time.monotonic()
+    hit = _CHECKED.get(key)
+    if hit is None or now - hit[0] > CHECK_TTL_SECONDS:
+        hit = (now, df.limit(max_rows + 1).count() <= max_rows)
+        _CHECKED[key] = hit
+    return F.broadcast(df) if hit[1] else df
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:

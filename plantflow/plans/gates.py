@@ -76,7 +76,7 @@ def gate_road_water(check_rows: DataFrame) -> DataFrame:
             allowed = cond if allowed is None else allowed | cond
         df = df.where(~restricted | allowed)
     first = first_rows(df, [*V, "plant_date", "checkpoint"],
-                       ["capture_time", F.col("check_value_id").asc_nulls_last(), "plant"])
+                       ["capture_time", F.col("check_value_id").asc_nulls_last(), "plant", "day_start"])
     v = F.col("check_value_id")
     return _gate(first, F.col("checkpoint"), "capture_time",
                  F.when(v == R.CHECK_FAIL, 1).otherwise(0),
@@ -104,7 +104,7 @@ def gate_vp_measured(result_rows: DataFrame) -> DataFrame:
     # The failing spelling sorts after the passing one in binary order, so a
     # descending value puts failures first among equal times.
     first = first_rows(df, [*V, "plant_date", "checkpoint"],
-                       ["capture_time", F.col("value").desc(), "plant"])
+                       ["capture_time", F.col("value").desc(), "plant", "day_start"])
     double = None
     for plant, gate in R.VP_DOUBLE_COUNT:
         cond = (F.col("plant") == plant) & (F.col("checkpoint") == gate)
@@ -121,7 +121,7 @@ def gate_rolling_status(passage_rows: DataFrame) -> DataFrame:
     production day and status."""
     df = passage_rows.where(F.col("plant").isin(*R.ROLLING_STATUS_PLANTS)
                             & F.col("status0").isin("Q710", "Q705"))
-    first = first_rows(df, [*V, "plant_date", "status0"], ["mdatumzeit", "plant"])
+    first = first_rows(df, [*V, "plant_date", "status0"], ["mdatumzeit", "plant", "day_start"])
     fail = F.col("status0") == "Q705"
     return _gate(first, "Rolling", "mdatumzeit", F.when(fail, 1).otherwise(0),
                  F.when(fail, 0).otherwise(1), 1)
@@ -131,7 +131,7 @@ def gate_rolling_status(passage_rows: DataFrame) -> DataFrame:
 
 def _first_daily_z700(passage_rows: DataFrame) -> DataFrame:
     df = passage_rows.where(F.col("status0") == "Z700")
-    return first_rows(df, [*V, "plant_date"], ["mdatumzeit", "plant"])
+    return first_rows(df, [*V, "plant_date"], ["mdatumzeit", "plant", "day_start"])
 
 
 def _vehicles_at(passages: DataFrame, status: str) -> DataFrame:
@@ -176,7 +176,7 @@ def gate_zp5(passage_rows: DataFrame) -> DataFrame:
     df = P.at_checkpoints(passage_rows, R.FACT_CHECKPOINTS) \
         .withColumn("_group", PL.reporting_name("status0"))
     first = first_rows(df, [*V, "_group", "plant_date"],
-                       ["mzeit", "mdatumzeit", "status0", "plant", "geraetename3"])
+                       ["mzeit", "mdatumzeit", "status0", "plant", "geraetename3", "day_start"])
     first = first.where(F.col("status0").isin("R500", "R480"))
     fail = F.col("status0") == "R480"
     return _gate(first, "ZP5", "mdatumzeit", F.when(fail, 1).otherwise(0),

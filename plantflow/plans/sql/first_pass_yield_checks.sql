@@ -23,7 +23,7 @@ k AS (SELECT * FROM g WHERE checkpoint IS NOT NULL
         AND NOT ((plant = 'CPH2' OR (plant = 'CPC' AND checkpoint = 'Road'))
                  AND (check_value_id IS NULL OR check_value_id NOT IN ('2', '4')))),
 f AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY werk, spj, kanr, plant_date, checkpoint
-                                                  ORDER BY capture_time, check_value_id NULLS LAST, plant) = 1),
+                                                  ORDER BY capture_time, check_value_id NULLS LAST, plant, day_start NULLS FIRST) = 1),
 s AS (SELECT *, capture_time - to_minutes(CAST(substring(day_start, 1, 2) AS INTEGER) * 60
                                           + CAST(substring(day_start, 4, 2) AS INTEGER)) AS pc FROM f),
 l AS (SELECT *, CASE WHEN day_start IS NOT NULL THEN

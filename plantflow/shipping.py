@@ -1,38 +1,17 @@
-"""Making this package importable by Python workers.
+"""Making this package usable by Python workers.
 
-Jobs that run Python on executors (pandas state functions) need ``plantflow``
-on the workers.  Where it is not installed there, ``ship_package`` zips it
-into the shared work folder once per Spark context and adds the archive to
-the context, which distributes it to every executor.
+Functions that run on executors refer to ``plantflow``.  Pickling them by
+value sends the code they need along with each task, so nothing has to be
+installed, copied to a shared folder or added to the context.
 """
 
 from __future__ import annotations
 
-import os
-import zipfile
-
+import plantflow
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
-
 def ship_package(spark: SparkSession) -> None:
-    """Adds a zip of this package to the Spark context, once."""
-    sc = spark.sparkContext
-    if getattr(sc, "_plantflow_shipped", False):
-        return
-    from plantflow.sources.sinks import fresh_location
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_location(spark, "package")
-    if "://" in target and not target.startswith("file:"):
-        raise RuntimeError("install plantflow on the executors to run its pandas jobs")
-    local = target.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "plantflow.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(archive)
-    sc._plantflow_shipped = True
+    """Lets tasks started from this process carry the package's functions."""
+    cloudpickle.register_pickle_by_value(plantflow)

@@ -38,7 +38,7 @@ COUNTERS = 1 << 20
 BLOCK = 1 << 14
 #: By how much of a set's size its prefix is lengthened: usually, and when it looks costly.
 USUAL, COSTLY = 0.05, 0.15
-#: A prefix looks costly if its shingles are estimated to have this many partners each.
+#: A prefix looks costly if its shingles seem to be this many times as frequent as most.
 PARTNERS = 4.0
 #: Shingles that one verifying task holds for each of its two blocks.
 HELD = 1 << 22
@@ -60,7 +60,8 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     for k in range(width):
         code = (code ^ hashes[k:count + k]) * ODD
         code ^= code >> np.uint64(29)
-    return np.unique(code * ODD)
+    code = np.sort(code * ODD)
+    return code[np.concatenate([[True], code[1:] != code[:-1]])]
 
 
 def needed(size: int, percent: int) -> int:
@@ -73,13 +74,14 @@ def matches(size: int, share: float) -> int:
     return 1 + int(size * share)
 
 
-def prefix(found: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int, bool]:
-    """The prefix in global order, the length of its usual part, and whether it is costly."""
+def prefix(found: np.ndarray, counts: np.ndarray, bound: float, percent: int) -> tuple[np.ndarray, int, bool]:
+    """The prefix in global order, the length of its usual part, and whether it is costly:
+    whether its shingles are estimated to occur more than ``bound`` times."""
     frequency = counts[(found & np.uint64(len(counts) - 1)).astype(np.int64)]
     order = np.lexsort((found, frequency))
     least = len(found) - needed(len(found), percent)
     usual = min(len(found), least + matches(len(found), USUAL))
-    costly = frequency[order[:usual]].mean() > PARTNERS * max(1.0, float(np.median(counts)))
+    costly = frequency[order[:usual]].mean() > bound
     long = min(len(found), least + matches(len(found), COSTLY)) if costly else usual
     return found[order[:long]], usual, bool(costly)
 
@@ -127,6 +129,7 @@ def _post(counts, percent: int, size: int):
     types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.bool_()]
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bound = PARTNERS * max(1.0, float(np.median(counts.value)))
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
@@ -134,7 +137,7 @@ def _post(counts, percent: int, size: int):
                 for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
                     found = shingles(text, size)
                     if len(found):
-                        chosen, usual, costly = prefix(found, counts.value, percent)
+                        chosen, usual, costly = prefix(found, counts.value, bound, percent)
                         rows.append((doc_id, len(found), costly, chosen.view(np.int64), np.arange(len(chosen)) < usual))
                 if rows:
                     long = [len(r[3]) for r in rows]

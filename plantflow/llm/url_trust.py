@@ -5,7 +5,7 @@ starts at hosts with allowed pages and follows links (personalised PageRank);
 distrust starts at hosts with blocked pages and follows the links backwards,
 because who links to a bad host is suspect.  Scores are measured in what an
 average seed host starts with.  A host is blocked when its distrust outweighs
-its trust and is as high as that of a blocked host without any links; being a
+its trust and reaches a third of what a blocked host has by itself; being a
 distant neighbour of one is not enough.  Host edges are the absolute links in the pages' HTML and
 the tie between a subdomain and its parent domain.
 
@@ -112,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5, dampi
               .agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
                      for k in ("trust", "distrust")]))
     suspect = ((F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")))
-               & (F.col("distrust") >= 1 - damping))
+               & (F.col("distrust") >= (1 - damping) / 3))
     return (ruled.join(scores, "host", "left")
             .select("page_id", "host", "path", "rule",
                     F.coalesce("ruling", F.when(suspect, "block"), F.lit("allow")).alias("verdict"),

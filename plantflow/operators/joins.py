@@ -1,13 +1,12 @@
-"""Join helpers: size-checked broadcast, order attachment, lookups.
+"""Join helpers: order attachment and lookups.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; beyond the bound the join is left to Spark (sort-merge with adaptive
-skew handling), so a lookup that outgrows memory degrades instead of failing.
+Joins are declared without hints: Spark broadcasts a side when its size
+statistics allow it and re-plans at run time, so a lookup that outgrows memory
+is shuffled instead of failing.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,29 +14,6 @@ from pyspark.sql import functions as F
 
 from plantflow import rules as R
 
-# Largest dimension, in rows, that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Row-count checks made recently in this process, by the plan's semantic hash,
-# so a lookup used by several steps of one job is counted once.  Entries
-# expire, so a long-lived session re-checks a table that may have grown.
-_CHECKED: dict[tuple[int, int], tuple[float, bool]] = {}
-CHECK_TTL_SECONDS = 600.0
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else return it
-    unchanged so Spark plans a shuffled join.  The count reads at most
-    ``max_rows + 1`` rows."""
-    key = (df.semanticHash(), max_rows)
-    now = time.monotonic()
-    hit = _CHECKED.get(key)
-    if hit is None or now - hit[0] > CHECK_TTL_SECONDS:
-        hit = (now, df.limit(max_rows + 1).count() <= max_rows)
-        _CHECKED[key] = hit
-    return F.broadcast(df) if hit[1] else df
-
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per order; the order table delivers some orders twice as
@@ -67,8 +43,8 @@ def canonical_models(models: DataFrame) -> DataFrame:
 def lookup_model(df: DataFrame, models: DataFrame, code_col: str = "modell",
                  default: str = R.DEFAULT_SERIES) -> DataFrame:
     """Adds ``code_6`` (trimmed model code), ``series_name`` (default when
-    unknown) and ``brand``; the catalog is de-duplicated and broadcast."""
-    cat = small_side(canonical_models(models)).withColumnRenamed("code_6", "_cat_code")
+    unknown) and ``brand``; the catalog is de-duplicated."""
+    cat = canonical_models(models).withColumnRenamed("code_6", "_cat_code")
     keyed = df.withColumn("code_6", F.trim(F.col(code_col)))
     out = keyed.join(cat, keyed["code_6"] == cat["_cat_code"], "left").drop("_cat_code")
     return out.withColumn("series_name", F.coalesce(F.col("series_name"), F.lit(default)))
@@ -88,7 +64,7 @@ def texts(quality_texts: DataFrame, kind: str | None = None, lang: str | None =
 
 def decode(df: DataFrame, labels: DataFrame, id_col: str, out: str) -> DataFrame:
     """Left join of per-site labels on (werk, id); each matching label is a row."""
-    lab = small_side(labels).select(F.col("werk").alias("_l_werk"), F.col("id").alias("_l_id"),
-                                    F.col("text_ascii").alias(out))
+    lab = labels.select(F.col("werk").alias("_l_werk"), F.col("id").alias("_l_id"),
+                        F.col("text_ascii").alias(out))
     cond = (df["werk"] == lab["_l_werk"]) & (df[id_col] == lab["_l_id"])
     return df.join(lab, cond, "left").drop("_l_werk", "_l_id")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from plantflow import rules as R
 from plantflow.functions import clock, plant as P
-from plantflow.operators.joins import small_side
 
 
 def valid(df: DataFrame, order_col: str = "knr1") -> DataFrame:
@@ -66,10 +65,10 @@ def with_production_day(df: DataFrame, schedule: DataFrame, ts: str = "mdatumzei
     carry the matching row's times (NULL without one).  An overlap of schedule
     rows yields one output row per covering row.
 
-    The schedule side is expanded to (plant, day) and broadcast when its size is
-    within bounds, so this is a map-side hash join on the fact.
+    The schedule side is expanded to (plant, day), which makes this an equi-join
+    with a side whose size does not depend on the facts.
     """
-    days = small_side(schedule_days(schedule))
+    days = schedule_days(schedule)
     keyed = df.withColumn("_cal_day", F.to_date(F.col(ts)))
     joined = keyed.join(
         days,

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantflow.operators.joins import small_side
 
 ColumnOrName = Column | str
 
@@ -48,7 +47,7 @@ def global_row_number(df: DataFrame, ts: str, order: Sequence[ColumnOrName],
 
     Rows are numbered within each calendar day of ``ts``; each day then adds the
     number of rows of all earlier days.  The per-day counts are one row per day,
-    so the offset table is tiny and broadcast.
+    so the offset table is tiny.
     """
     day = F.to_date(F.col(ts))
     keyed = df.withColumn("_day", day)
@@ -58,7 +57,7 @@ def global_row_number(df: DataFrame, ts: str, order: Sequence[ColumnOrName],
             Window.unboundedPreceding, -1)), F.lit(0))).select("_day", "_off")
     w = Window.partitionBy("_day").orderBy(*_cols(order))
     numbered = keyed.withColumn("_local", F.row_number().over(w))
-    return (numbered.join(small_side(offsets), "_day")
+    return (numbered.join(offsets, "_day")
             .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
             .drop("_day", "_off", "_local"))
 
@@ -77,7 +76,7 @@ def global_dense_rank(df: DataFrame, ts: str, out: str = "car_num") -> DataFrame
             Window.unboundedPreceding, -1)), F.lit(0))).select("_day", "_off")
     w = Window.partitionBy("_day").orderBy(F.col(ts))
     ranked = keyed.withColumn("_local", F.dense_rank().over(w))
-    return (ranked.join(small_side(offsets), "_day")
+    return (ranked.join(offsets, "_day")
             .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
             .drop("_day", "_off", "_local"))
 

@@ -131,10 +131,20 @@ def measurement_match(results: DataFrame, measurements: DataFrame) -> DataFrame:
     return r.join(m, [*V, "result_name", "_bucket"], "left").drop("_bucket")
 
 
+def verdict_rows(results: DataFrame, passages: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Distinct results with plant and production day, for verdicts that need
+    neither measurements nor labels."""
+    df = results.join(anchors(passages).distinct(), V, "inner")
+    df = P.with_production_day(df, schedule, ts="capture_time", plant="anchor_plant")
+    return df.select(*V, recode_plant("anchor_plant").alias("plant"), "capture_time", "plant_date", "result_name",
+                     "result_value_id", "geraetename", "day_start").distinct()
+
+
 def result_rows(results: DataFrame, measurements: DataFrame, texts: DataFrame,
-                passages: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Distinct enriched result rows, with the schedule start ``day_start``
-    that produced ``plant_date`` (used to put them on the plant clock)."""
+                passages: DataFrame, schedule: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct enriched result rows, by default with the schedule start
+    ``day_start`` that produced ``plant_date`` (used to put them on the plant
+    clock)."""
     # The output keeps only the anchor's plant, and identical rows collapse,
     # so one anchor row per (vehicle, plant) gives the same result without
     # the fan-out of repeated anchor passages.
@@ -144,10 +154,8 @@ def result_rows(results: DataFrame, measurements: DataFrame, texts: DataFrame,
     df = J.decode(df, J.texts(texts, kind=None, lang="zh"), "result_name", "text_ascii")
     df = P.with_production_day(df, schedule, ts="capture_time", plant="anchor_plant")
     df = df.withColumn("plant", recode_plant("anchor_plant"))
-    return df.select(*V, "plant", "capture_time", "plant_date",
-                     F.to_date("capture_time").alias("cal_date"), "result_name", "result_value_id",
-                     "geraetename", "user_id", "value", "unit", "msr_value_id", "text_ascii",
-                     "day_start").distinct()
+    df = df.withColumn("cal_date", F.to_date("capture_time"))
+    return df.select(*(columns or [*RESULT_FACT_COLUMNS, "day_start"])).distinct()
 
 
 RESULT_FACT_COLUMNS = ["werk", "spj", "kanr", "plant", "capture_time", "plant_date", "cal_date",
@@ -157,8 +165,7 @@ RESULT_FACT_COLUMNS = ["werk", "spj", "kanr", "plant", "capture_time", "plant_da
 
 def result_fact(results, measurements, texts, passages, schedule) -> DataFrame:
     """Test results with measurements, label, plant and production day."""
-    return result_rows(results, measurements, texts, passages, schedule) \
-        .select(*RESULT_FACT_COLUMNS).distinct()
+    return result_rows(results, measurements, texts, passages, schedule, RESULT_FACT_COLUMNS)
 
 
 def check_rows(checks: DataFrame, texts: DataFrame, passages: DataFrame,

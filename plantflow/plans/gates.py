@@ -193,10 +193,11 @@ def gate_zp5a(passage_rows: DataFrame) -> DataFrame:
                  F.when(fail, -1).otherwise(1), F.when(fail, 0).otherwise(1))
 
 
-def gate_zp8(passages: DataFrame, zp8_rules=R.ZP8_RULES,
+def gate_zp8(passages: DataFrame, schedule: DataFrame, zp8_rules=R.ZP8_RULES,
              suffixes=R.ZP8_DEVICE_SUFFIXES) -> DataFrame:
     """Final inspection per calendar day: the first entry counts a pass, the
-    first reject a failure."""
+    first reject a failure.  The schedule only places the rows on the plant
+    clock."""
     df = P.with_plant(passages).where(F.col("mdatumzeit").isNotNull())
     listed = F.lit(False)
     for s in suffixes:
@@ -208,10 +209,9 @@ def gate_zp8(passages: DataFrame, zp8_rules=R.ZP8_RULES,
         r = at & F.col("status0").isin(*reject) & (listed if reject_dev else F.lit(True))
         kind = F.when(e, F.lit("entry")) if kind is None else kind.when(e, F.lit("entry"))
         kind = kind.when(r, F.lit("reject"))
-    df = df.withColumn("_kind", kind).where(F.col("_kind").isNotNull()) \
-           .withColumn("plant_date", F.to_date("mdatumzeit")) \
-           .withColumn("day_start", F.lit(None).cast("string"))
-    first = first_rows(df, [*V, "plant_date", "_kind"], ["mdatumzeit", "status0", "plant"])
+    df = df.withColumn("_kind", kind).where(F.col("_kind").isNotNull())
+    df = P.with_production_day(df, schedule).withColumn("plant_date", F.to_date("mdatumzeit"))
+    first = first_rows(df, [*V, "plant_date", "_kind"], ["mdatumzeit", "status0", "plant", "day_start"])
     rej = F.col("_kind") == "reject"
     return _gate(first, "ZP8", "mdatumzeit", F.when(rej, 1).otherwise(0),
                  F.when(rej, 0).otherwise(1), F.when(rej, 0).otherwise(1))
@@ -222,9 +222,9 @@ def gate_zp8(passages: DataFrame, zp8_rules=R.ZP8_RULES,
 def _history_verdict(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: the earliest failure if any row failed, else the earliest pass
     if every non-NULL value passed.  One grouped aggregate; ties on time go to
-    the smaller plant."""
+    the smaller plant, and to none only without any."""
     val = F.col("result_value_id")
-    payload = F.struct("capture_time", "plant", "plant_date", "day_start")
+    payload = F.struct("capture_time", F.col("plant").isNull().alias("no_plant"), "plant", "plant_date", "day_start")
     agg = rows.groupBy(*keys).agg(
         F.max((val == R.RESULT_FAIL).cast("int")).alias("_any_fail"),
         F.min(F.when(val.isNotNull(), (val == R.RESULT_PASS).cast("int"))).alias("_all_pass"),
@@ -285,7 +285,7 @@ def gate_torque(result_rows: DataFrame, passage_rows: DataFrame) -> DataFrame:
         F.sum(F.when(fail, 1)).alias("torque_bhg"),
         F.sum(F.when(~fail, 1)).alias("torque_hg"),
         F.count(F.lit(1)).alias("torque_zs"),
-        F.min(F.struct("plant", "plant_date", "day_start")).alias("_p"))
+        F.min(F.struct(F.col("plant").isNull().alias("no_plant"), "plant", "plant_date", "day_start")).alias("_p"))
     tally = tally.select(*V, "capture_time", "torque_bhg", "torque_hg", "torque_zs",
                          F.col("_p.plant").alias("plant"), F.col("_p.plant_date").alias("plant_date"),
                          F.col("_p.day_start").alias("day_start"))
@@ -350,6 +350,7 @@ class GateInputs:
         self.passage_rows = P.passage_rows(t.passages, t.plant_schedule)
         self.result_rows = facts.result_rows(t.test_results, t.test_measurements, t.quality_texts,
                                              t.passages, t.plant_schedule)
+        self.verdict_rows = facts.verdict_rows(t.test_results, t.passages, t.plant_schedule)
         self.check_rows = facts.check_rows(t.vehicle_checks, t.quality_texts, t.passages,
                                            t.plant_schedule)
 
@@ -364,14 +365,14 @@ def all_gates(g: GateInputs, bizdate: _dt.date = R.BIZDATE) -> DataFrame:
     parts = [
         gate_road_water(g.check_rows),
         gate_vp_measured(g.result_rows),
-        gate_vp3_counted(g.passage_rows, g.result_rows, g.t.passages),
-        gate_filling(g.passage_rows, g.result_rows, g.t.passages),
-        gate_zp8(g.t.passages),
+        gate_vp3_counted(g.passage_rows, g.verdict_rows, g.t.passages),
+        gate_filling(g.passage_rows, g.verdict_rows, g.t.passages),
+        gate_zp8(g.t.passages, g.t.plant_schedule),
         gate_zp5(g.passage_rows),
         gate_zp5a(g.passage_rows),
-        gate_als(g.result_rows),
+        gate_als(g.verdict_rows),
         gate_rolling_status(g.passage_rows),
-        gate_rolling_results(g.result_rows),
+        gate_rolling_results(g.verdict_rows),
         gate_zp7(g.passage_rows, g.evidence(), bizdate - _dt.timedelta(days=1)),
     ]
     out = parts[0]
@@ -379,7 +380,7 @@ def all_gates(g: GateInputs, bizdate: _dt.date = R.BIZDATE) -> DataFrame:
         out = out.unionByName(p)
     out = out.select("*", *[F.lit(None).cast("bigint").alias(c)
                             for c in ("torque_bhg", "torque_hg", "torque_zs")])
-    return out.unionByName(gate_torque(g.result_rows, g.passage_rows))
+    return out.unionByName(gate_torque(g.verdict_rows, g.passage_rows))
 
 
 def gate_ledger(g: GateInputs, bizdate: _dt.date = R.BIZDATE) -> DataFrame:
@@ -428,21 +429,21 @@ def _gate_job(fn):
 
 gate_road_water_job = _gate_job(lambda g: gate_road_water(g.check_rows))
 gate_vp_measured_job = _gate_job(lambda g: gate_vp_measured(g.result_rows))
-gate_vp3_counted_job = _gate_job(lambda g: gate_vp3_counted(g.passage_rows, g.result_rows, g.t.passages))
-gate_filling_job = _gate_job(lambda g: gate_filling(g.passage_rows, g.result_rows, g.t.passages))
-gate_zp8_job = _gate_job(lambda g: gate_zp8(g.t.passages))
+gate_vp3_counted_job = _gate_job(lambda g: gate_vp3_counted(g.passage_rows, g.verdict_rows, g.t.passages))
+gate_filling_job = _gate_job(lambda g: gate_filling(g.passage_rows, g.verdict_rows, g.t.passages))
+gate_zp8_job = _gate_job(lambda g: gate_zp8(g.t.passages, g.t.plant_schedule))
 gate_zp5_job = _gate_job(lambda g: gate_zp5(g.passage_rows))
 gate_zp5a_job = _gate_job(lambda g: gate_zp5a(g.passage_rows))
-gate_als_job = _gate_job(lambda g: gate_als(g.result_rows))
+gate_als_job = _gate_job(lambda g: gate_als(g.verdict_rows))
 gate_rolling_status_job = _gate_job(lambda g: gate_rolling_status(g.passage_rows))
-gate_rolling_results_job = _gate_job(lambda g: gate_rolling_results(g.result_rows))
+gate_rolling_results_job = _gate_job(lambda g: gate_rolling_results(g.verdict_rows))
 gate_zp7_job = _gate_job(lambda g: gate_zp7(g.passage_rows, g.evidence(),
                                             R.BIZDATE - _dt.timedelta(days=1)))
 
 
 def gate_torque_job(spark: SparkSession, root: str) -> DataFrame:
     g = GateInputs(Tables(spark, root))
-    return gate_torque(g.result_rows, g.passage_rows).select(
+    return gate_torque(g.verdict_rows, g.passage_rows).select(
         *GATE_COLUMNS, "torque_bhg", "torque_hg", "torque_zs")
 
 

@@ -73,7 +73,7 @@ def defect_pareto(defects: DataFrame, texts: DataFrame, top: int = 10) -> DataFr
         w.orderBy(F.col("defects").desc(), F.col("type_id").asc_nulls_last()))) \
         .withColumn("share", F.col("defects") / F.sum("defects").over(w)) \
         .where(F.col("type_rank") <= top)
-    lab = J.small_side(labels).select(F.col("werk").alias("_w"), F.col("id").alias("_id"), "type_text")
+    lab = labels.select(F.col("werk").alias("_w"), F.col("id").alias("_id"), "type_text")
     out = ranked.join(lab, (ranked["werk"] == lab["_w"]) & (ranked["type_id"] == lab["_id"]), "left")
     return out.select("werk", "month_start", "type_id", "type_text", "defects", "type_rank", "share")
 

@@ -75,7 +75,7 @@ def shift_output(passages: DataFrame, calendar: DataFrame) -> DataFrame:
     p = P.with_plant(passages).where(F.col("plant").isNotNull() & F.col("mdatumzeit").isNotNull()) \
         .withColumn("shopname_t", letter).where(F.col("shopname_t").isNotNull()) \
         .withColumn("_day", F.to_date("mdatumzeit")).select("plant", "shopname_t", "_day", "mdatumzeit", *V)
-    sd = J.small_side(seg_days)
+    sd = seg_days
     hits = p.join(sd, ["plant", "shopname_t", "_day"], "inner") \
             .where((F.col("mdatumzeit") >= F.col("start_time")) & (F.col("mdatumzeit") < F.col("end_time")))
     counts = hits.groupBy(*SEGMENT_KEY).agg(

@@ -46,16 +46,11 @@ def rule_matches(df: DataFrame, rules) -> DataFrame:
             cond = cond & model.isin(*r.models)
         if r.option:
             cond = cond & F.col("pnrstring").contains(r.option)
-        if r.colours:
-            cond = cond & F.col("farbau").isin(*r.colours)
-        if not (r.models or r.option or r.colours):
-            cond = F.lit(False)
         entries.append(F.when(cond, F.struct(F.lit(r.name).alias("description"),
-                                             F.lit(r.min_gap).cast("int").alias("min_gap"),
-                                             F.lit(r.car_kind).cast("string").alias("car_kind"))))
+                                             F.lit(r.min_gap).cast("int").alias("min_gap"))))
     matched = df.withColumn("_rules", F.filter(F.array(*entries), lambda x: x.isNotNull()))
     return matched.withColumn("_r", F.explode("_rules")).drop("_rules") \
-                  .select("*", "_r.description", "_r.min_gap", "_r.car_kind").drop("_r")
+                  .select("*", "_r.description", "_r.min_gap").drop("_r")
 
 
 def spacing_by_row(passages: DataFrame, orders: DataFrame, rules=R.CPA3_SPACING_RULES,
@@ -80,19 +75,32 @@ def spacing_violations(by_row: DataFrame) -> DataFrame:
                          F.col("min_gap").cast("int"))
 
 
-def spacing_by_time(passages: DataFrame, orders: DataFrame, rules=R.CPH_SPACING_RULES,
+def spacing_by_time(passages: DataFrame, orders: DataFrame, models: DataFrame, colours: DataFrame,
                     werk: str = "C6", as_of: _dt.datetime = R.AS_OF) -> DataFrame:
-    """CPH: dense positions (equal times share one) and gaps for every rule
-    stream; the colour stream is not de-duplicated, so it can show gap 0."""
+    """CPH: dense positions (equal times share one) and gaps for every rule stream.
+
+    ``models`` says which model codes, with which option, a rule covers; two
+    more streams hold the vehicles with one option and those with a contrasting
+    roof.  A passage delivered twice counts once in the rule and option streams;
+    the roof stream keeps it, so it can show gap 0.
+    """
     df = m100_window(passages, (F.col("werk") == werk) & (F.substring("knr1", 3, 1) != "9"), as_of)
     df = J.attach_order(df, orders, ["modell", "pnrstring", "farbau"], how="left") \
           .withColumnRenamed("knr1", "knr")
-    df = global_dense_rank(df, "mdatumzeit")
-    df = rule_matches(df, rules)
-    df = previous_in_stream(df, ["description"], "car_num")
-    return df.select("description", "car_kind", "werk", "spj", "knr", "modell", "farbau",
-                     "mdatumzeit", "car_num", "last_car_num",
-                     (F.col("car_num") - F.col("last_car_num")).alias("dif_num"), "min_gap")
+    df = global_dense_rank(df, "mdatumzeit").select(
+        "werk", "spj", "kanr", "knr", F.trim("modell").alias("modell"), "farbau", "pnrstring", "mdatumzeit", "car_num")
+    covered = models.select("description", F.col("six_code").alias("modell"), "car_kind", "pr").distinct()
+    by_model = df.join(covered, "modell").where(F.col("pr").isNull() | F.col("pnrstring").contains(F.col("pr")))
+    no_kind = F.lit(None).cast("string").alias("car_kind")
+    by_option = df.where(F.col("pnrstring").contains(R.CPH_SPACING_OPTION)).select(
+        "*", F.lit(R.CPH_SPACING_OPTION).alias("description"), no_kind)
+    roofs = df.join(colours.distinct(), df["farbau"] == colours["colour"], "left_semi").select(
+        "*", F.lit("roof colour").alias("description"), no_kind)
+    streams = by_model.drop("pr").unionByName(by_option).distinct().unionByName(roofs)
+    streams = previous_in_stream(streams, ["description"], "car_num")
+    return streams.select("description", "car_kind", "werk", "spj", "knr", "modell", "farbau",
+                          "mdatumzeit", "car_num", "last_car_num",
+                          (F.col("car_num") - F.col("last_car_num")).alias("dif_num"))
 
 
 def _store_plant(spark: SparkSession, df: DataFrame, carplant: str, name: str) -> DataFrame:
@@ -118,7 +126,7 @@ def spacing_by_row_job(spark: SparkSession, root: str) -> DataFrame:
 
 def spacing_by_time_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _store_plant(spark, spacing_by_time(t.passages, t.vehicle_orders), "CPH", "spacing_by_time")
+    return _store_plant(spark, spacing_by_time(t.passages, t.vehicle_orders, t.spacing_models, t.roof_colours), "CPH", "spacing_by_time")
 
 
 def spacing_violations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ v AS (SELECT werk, spj, kanr, bool_or(result_value_id = '13') AS any_fail,
              bool_and(result_value_id = '10') FILTER (WHERE result_value_id IS NOT NULL) AS all_pass FROM r GROUP BY ALL),
 c AS (SELECT r.*, v.any_fail FROM r JOIN v USING (werk, spj, kanr)
       WHERE (v.any_fail AND r.result_value_id = '13') OR (NOT v.any_fail AND v.all_pass AND r.result_value_id = '10')
-      QUALIFY row_number() OVER (PARTITION BY werk, spj, kanr ORDER BY capture_time, plant NULLS FIRST,
+      QUALIFY row_number() OVER (PARTITION BY werk, spj, kanr ORDER BY capture_time, plant NULLS LAST,
                                  plant_date NULLS FIRST) = 1)
 SELECT plant, 'ALS' AS checkpoint, werk, spj, kanr, capture_time, plant_date,
        CAST(CASE WHEN any_fail THEN 1 ELSE 0 END AS INTEGER) AS bhg,

@@ -27,7 +27,7 @@ v AS (SELECT werk, spj, kanr, result_name, bool_or(result_value_id = '13') AS an
 c AS (SELECT r.*, v.any_fail FROM r JOIN v USING (werk, spj, kanr, result_name)
       WHERE (v.any_fail AND r.result_value_id = '13') OR (NOT v.any_fail AND r.result_value_id = '10')
       QUALIFY row_number() OVER (PARTITION BY werk, spj, kanr, result_name ORDER BY capture_time,
-                                 plant NULLS FIRST, plant_date NULLS FIRST) = 1),
+                                 plant NULLS LAST, plant_date NULLS FIRST) = 1),
 tally AS (SELECT werk, spj, kanr, capture_time, min((plant, plant_date)) AS pp,
                  sum(CASE WHEN any_fail THEN 1 END) AS torque_bhg, sum(CASE WHEN NOT any_fail THEN 1 END) AS torque_hg,
                  count(*) AS torque_zs

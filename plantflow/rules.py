@@ -8,7 +8,7 @@ operators take these structures as arguments and default to the preset below.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Reporting instant of the bundled presets; production runs pass their own.
 AS_OF = _dt.datetime(2025, 2, 1, 0, 0, 0)
@@ -75,6 +75,7 @@ SHOPS = {
     "L100": "P", "L500": "P", "L800": "P",
 }
 
+SHIP_CHECKPOINT = "V900"
 DIVERSION_CHECKPOINTS = ("Z897", "Z898", "Z89X")
 
 # Milestones of the work-in-progress snapshot: checkpoint and output column.
@@ -223,8 +224,6 @@ class SpacingRule:
     models: tuple[str, ...] = ()
     option: str | None = None
     min_gap: int | None = None
-    colours: tuple[str, ...] = ()
-    car_kind: str | None = None
 
 
 CPA3_SPACING_RULES: tuple[SpacingRule, ...] = (
@@ -234,23 +233,8 @@ CPA3_SPACING_RULES: tuple[SpacingRule, ...] = (
     SpacingRule("1X1", option="1X1"),
 )
 
-# Spacing streams of the CPH line: car size, pairs that must not run back to
-# back, minimum gaps, one option and the roof colours.
-CPH_SPACING_RULES: tuple[SpacingRule, ...] = (
-    SpacingRule("large car", ("BA12C4", "BA12C5", "BA13D1", "BC21A7", "BC21A8"), car_kind="large"),
-    SpacingRule("small car", ("CA11U1", "CB22V3", "CC33W5", "CD44X7"), car_kind="small"),
-    SpacingRule("2.5T not back to back", ("BD30K2",), min_gap=2),
-    SpacingRule("no sunroof not back to back", ("BE44M1",), option="3FA", min_gap=2),
-    SpacingRule("series L not back to back", ("BE44M2",), min_gap=2),
-    SpacingRule("series A8 not back to back", ("BF50P3",), min_gap=2),
-    SpacingRule("series PA 2.0T not back to back", ("BG61Q9",), min_gap=2),
-    SpacingRule("series K not back to back", ("BH70R2",), min_gap=2),
-    SpacingRule("gap5", ("BJ82S4", "BK90T6"), min_gap=5),
-    SpacingRule("gap3", ("CE55Y9", "CF66Z2"), min_gap=3),
-    SpacingRule("8IV gap4", ("CG77A4", "CH88B6"), option="8IV", min_gap=4),
-    SpacingRule("1X1", option="1X1"),
-    SpacingRule("black roof", colours=("2T2T", "R8R8")),
-)
+# Option with a spacing stream of its own at CPH.
+CPH_SPACING_OPTION = "1X1"
 
 SPACING_OPTIONS = ("1X1", "3FA", "8IV")
 SPACING_DAYS = 60
@@ -269,16 +253,3 @@ SHIFT_NAME_STRIP_INNER = "/~&@#=ABCLT"
 SHIFT_BREAK_HOURS = 0.5
 SHIFT_BREAK_OVER_HOURS = 4.0
 SHIFT_OUTPUT_CHECKPOINTS = {"M100": "A", "R100": "B", "L100": "P"}
-
-
-@dataclass(frozen=True)
-class Preset:
-    """All rule tables in one bundle, so a deployment can swap any of them."""
-
-    plant_rules: tuple[PlantRule, ...] = PLANT_RULES
-    fact_checkpoints: tuple[str, ...] = FACT_CHECKPOINTS
-    reporting_names: dict = field(default_factory=lambda: dict(REPORTING_NAMES))
-    shops: dict = field(default_factory=lambda: dict(SHOPS))
-
-
-DEFAULT = Preset()

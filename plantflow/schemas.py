@@ -77,6 +77,15 @@ SHIFT_SEGMENTS = _struct(
 
 SHIFT_DAYS = _struct(("werk", S), ("shiftid", T.LongType()), ("shopname", S), ("shiftdate", D))
 
+TRANSFER_RULES = _struct(
+    ("werk", S), ("source_plant", S), ("target_plant", S), ("code", S), ("checkpoint", S), ("pr", S),
+    ("start_date", D), ("end_date", D),
+)
+
+SPACING_MODELS = _struct(("description", S), ("six_code", S), ("modell", S), ("car_kind", S), ("pr", S))
+
+ROOF_COLOURS = _struct(("colour", S))
+
 TABLES = {
     "passages": PASSAGES,
     "vehicle_orders": VEHICLE_ORDERS,
@@ -90,4 +99,7 @@ TABLES = {
     "plant_schedule": PLANT_SCHEDULE,
     "shift_segments": SHIFT_SEGMENTS,
     "shift_days": SHIFT_DAYS,
+    "transfer_rules": TRANSFER_RULES,
+    "spacing_models": SPACING_MODELS,
+    "roof_colours": ROOF_COLOURS,
 }

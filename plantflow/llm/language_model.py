@@ -4,8 +4,11 @@ A text is read as its words in lower case, each followed by a space, and an end
 mark, and predicted bit by bit.  Several predictors look up the bits seen so
 far in hashed contexts: the byte before, the three bytes before, and the word
 so far.  Their log odds are added up with weights from a gate, which depends on
-the bit's place in its byte and on how often the word so far was seen, and the
-weights are refined after every block of the text from the errors made in it.
+the bit's place in its byte and on how often the word so far was seen; these
+weights are learned online from training texts.  A second layer scales the sums
+for each place in a byte and is refined after every block of a text from the
+errors made in it.  The first layer is worked out once for each distinct word
+that a task meets.
 
 The predictors' counts come from all training words: Spark counts the words of
 each section of the training texts, such as a language, and a table of fixed
@@ -46,10 +49,13 @@ END = b"\xff"
 #: Sections with a table of their own; smaller ones share the last.
 SECTIONS = 8
 FREQUENT = 1 << 17
-REMEMBERED = 1 << 18
+REMEMBERED = 3 << 17
 BATCH = 256
 FIRST_BLOCK, LAST_BLOCK = 256, 8192
 RATE = 0.005
+#: Steps per unit of log odds in the first layer's sums, and their bound.
+STEPS, BOUND = 14, 9
+FINAL_RATE = 0.02
 POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64))
 
 
@@ -75,13 +81,14 @@ def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _slots(hashes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Table positions (contexts, bytes, 8) of all bits and the bits themselves."""
     shift = np.arange(7, -1, -1)
-    nodes = ((data[:, None] | 256) >> (shift + 1)).astype(np.uint64)
-    slots = np.empty((len(TABLES), len(data), 8), np.int64)
+    nodes = ((data[:, None] | 256) >> (shift + 1)).astype(np.uint32) * np.uint32(0x9E3779B1)
+    slots = np.empty((len(TABLES), len(data), 8), np.int32)
     for k, bits in enumerate(TABLES):
-        code = (hashes[k] * np.uint64(0x9E3779B97F4A7C15))[:, None] ^ (nodes * np.uint64(0xD6E8FEB86659FD93))
-        code ^= code >> np.uint64(32)
-        slots[k] = STARTS[k] + ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
-    return slots, (data[:, None] >> shift) & 1
+        code = ((hashes[k] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)[:, None] ^ nodes
+        code ^= code >> np.uint32(15)
+        code *= np.uint32(0x85EBCA6B)
+        slots[k] = (code >> np.uint32(32 - bits)).view(np.int32) + STARTS[k]
+    return slots, ((data[:, None] >> shift) & 1).astype(np.int8)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,70 +172,52 @@ def tables(words: DataFrame, sections: int, tasks: int = 12) -> tuple[np.ndarray
     return odds, often
 
 
-def looked_up(words: list[bytes], odds: np.ndarray, often: np.ndarray) -> Iterator[bytes]:
-    """For each word ``FIELDS`` numbers a byte: the gate, and the predictors' log
-    odds of the bits that follow, positive where they favour the right one."""
+def looked_up(words: list[bytes], odds: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``FIELDS`` numbers for each byte of the words: the gate, and the predictors'
+    log odds of the bits that follow, positive where they favour the right one;
+    and each word's length."""
     hashes, data, sizes = _contexts(words)
     slots, bits = _slots(hashes, data)
     rows = np.empty((len(data), FIELDS), np.int8)
     rows[:, 0] = often[slots[-1, :, 0]]
-    right = (2 * bits - 1).astype(np.int8)
+    right = 2 * bits - 1
     for k in range(len(TABLES)):
         rows[:, 1 + 8 * k:9 + 8 * k] = odds[slots[k]] * right
-    ends = np.cumsum(sizes) * FIELDS
-    blob = rows.tobytes()
-    return (blob[e - n * FIELDS:e] for e, n in zip(ends.tolist(), sizes.tolist()))
+    return rows, sizes
 
 
-def mixed(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """Natural log probability of a text's rows, and the weights after reading it."""
+def mixed(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The first layer: the predictors' log odds added up with the gate's weights."""
+    parts = rows[:, 1:] * weights[rows[:, 0]]
+    return sum(parts[:, 8 * k:8 * k + 8] for k in range(len(TABLES)))
+
+
+def learned(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The first layer's weights after reading a text, improved block by block."""
+    for start in range(0, len(rows), FIRST_BLOCK):
+        part = rows[start:start + FIRST_BLOCK]
+        wrong = 1 / (1 + np.exp(np.clip(mixed(part, weights), -BOUND, BOUND)))
+        push = part[:, 1:] * np.tile(wrong, len(TABLES))
+        chosen = (part[:, 0] == np.arange(GATES)[:, None]).astype(np.float32)
+        weights = weights + RATE / UNIT * (chosen @ push) / (chosen.sum(axis=1, keepdims=True) + 64)
+    return weights.astype(np.float32)
+
+
+def log_probability(sums: np.ndarray) -> float:
+    """Natural logarithm of a text's probability, from the first layer's sums."""
     total, start, step = 0.0, 0, FIRST_BLOCK
-    weights = weights.copy()
-    while start < len(rows):
-        part = rows[start:start + step]
-        gate = part[:, 0]
-        inputs = part[:, 1:].astype(np.float32)
-        z = (inputs * weights[gate]).reshape(len(part), len(TABLES), 8).sum(axis=1)
-        right = 1 / (1 + np.exp(-np.clip(z, -9, 9)))
-        total += float(np.log(np.multiply.reduce(right, axis=1)).sum())
-        push = (inputs.reshape(len(part), len(TABLES), 8) * (1 - right)[:, None]).reshape(len(part), -1)
-        chosen = (gate == np.arange(GATES)[:, None]).astype(np.float32)
-        weights += RATE / UNIT * (chosen @ push) / (chosen.sum(axis=1, keepdims=True) + 64)
+    scale = np.ones(8, np.float32)
+    while start < len(sums):
+        inputs = sums[start:start + step] * np.float32(1 / STEPS)
+        right = 1 / (1 + np.exp(np.clip(-scale * inputs, -BOUND, BOUND)))
+        four = right[:, :4] * right[:, 4:]
+        two = four[:, :2] * four[:, 2:]
+        total += float(np.log(two[:, 0] * two[:, 1]).sum(dtype=np.float64))
         start += step
-        step = min(2 * step, LAST_BLOCK)
-    return total, weights
-
-
-class Reader:
-    """Reads texts with the table of the section they seem to belong to."""
-
-    def __init__(self, odds: np.ndarray, often: np.ndarray, typical: dict[bytes, int]):
-        self.odds, self.often, self.typical = odds, often, typical
-        self.ready: list[dict[bytes, bytes]] = [{} for _ in odds]
-
-    def rows(self, texts: list[list[bytes]]) -> Iterator[np.ndarray]:
-        places = []
-        for words in texts:
-            votes = Counter(map(self.typical.get, words))
-            votes.pop(None, None)
-            places.append(min(votes, key=lambda p: (-votes[p], p)) if votes else 0)
-        for place, ready in enumerate(self.ready):
-            if len(ready) > REMEMBERED // len(self.ready):
-                ready.clear()
-            wanted = set().union(*(t for t, p in zip(texts, places) if p == place))
-            new = list(wanted - ready.keys())
-            for k in range(0, len(new), 4096):
-                ready.update(zip(new[k:k + 4096], looked_up(new[k:k + 4096], self.odds[place], self.often[place])))
-        for words, place in zip(texts, places):
-            data = b"".join(map(self.ready[place].__getitem__, words))
-            yield np.frombuffer(data, np.int8).reshape(-1, FIELDS)
-
-    def start_weights(self, texts: list[str | None]) -> np.ndarray:
-        """Weights after reading some training texts."""
-        weights = np.full((GATES, 8 * len(TABLES)), 0.4 / UNIT, np.float32)
-        for rows in self.rows([split(t) for t in texts]):
-            weights = mixed(rows, weights)[1]
-        return weights
+        if start < len(sums):
+            scale = scale + FINAL_RATE * ((1 - right) * inputs).mean(axis=0)
+            step = min(2 * step, LAST_BLOCK)
+    return total
 
 
 def split(text: str | None) -> list[bytes]:
@@ -236,26 +225,66 @@ def split(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def start_weights(texts: list[str | None], odds: np.ndarray, often: np.ndarray, places: list[int]) -> np.ndarray:
+    """The first layer's weights after reading training texts of the given sections."""
+    weights = np.full((GATES, 8 * len(TABLES)), 0.4 / UNIT, np.float32)
+    for text, place in zip(texts, places):
+        weights = learned(looked_up(split(text), odds[place], often[place])[0], weights)
+    return weights
+
+
+class Frequent:
+    """The most frequent words with their score and the section they are typical of."""
+
+    def __init__(self, words: list[bytes], scores: np.ndarray, places: np.ndarray):
+        self.number = {w: k for k, w in enumerate(words)}
+        self.scores, self.places = scores, places
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        """Each word's number, or -1."""
+        return np.array([self.number.get(w, -1) for w in words])
+
+    def section(self, numbers: np.ndarray) -> int:
+        """The section that most of the words are typical of."""
+        return int(np.bincount(self.places[numbers[numbers >= 0]], minlength=1).argmax())
+
+
 def _scorer(model, base):
     names = ["doc_id", "n_tokens", "n_known", "base_score", "rare", "score"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.float64()]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odds, often, weights = model.value
-        frequent, typical = base.value
-        reader = Reader(odds, often, typical)
+        frequent = base.value
         naming = math.log10(len(odds))
+        ready: list[dict[bytes, bytes]] = [{} for _ in odds]
+
+        def prepare(place: int, known: dict[bytes, bytes], texts: list[list[bytes]]) -> None:
+            """Works the first layer out for words not met before in this section."""
+            new = list(set().union(*texts) - known.keys())
+            for k in range(0, len(new), 4096):
+                rows, sizes = looked_up(new[k:k + 4096], odds[place], often[place])
+                sums = np.rint(np.clip(mixed(rows, weights), -BOUND, BOUND) * STEPS).astype(np.int8).tobytes()
+                ends = (np.cumsum(sizes) * 8).tolist()
+                known.update(zip(new[k:k + 4096], (sums[a:b] for a, b in zip([0, *ends], ends))))
+
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
                 texts = [split(t) for t in part.column("text").to_pylist()]
+                numbers = [frequent.find(words) for words in texts]
+                places = [frequent.section(n) for n in numbers]
+                if sum(map(len, ready)) > REMEMBERED:
+                    ready = [{} for _ in odds]
+                for place in set(places):
+                    prepare(place, ready[place], [t for t, p in zip(texts, places) if p == place])
                 rows = []
-                for words, data in zip(texts, reader.rows(texts)):
-                    own = [frequent.get(w) for w in words]
-                    known = [x for x in own if x is not None]
-                    rare = [w for w, x in zip(words, own) if x is None] if len(known) < len(words) else []
-                    rows.append((len(words), len(known), math.fsum(known), rare,
-                                 mixed(data, weights)[0] / math.log(10) - naming))
+                for words, own, place in zip(texts, numbers, places):
+                    known = own[own >= 0]
+                    rare = [words[k] for k in np.flatnonzero(own < 0).tolist()]
+                    sums = np.frombuffer(b"".join(map(ready[place].__getitem__, words)), np.int8).reshape(-1, 8)
+                    rows.append((len(words), len(known), float(frequent.scores[known].sum()), rare,
+                                 log_probability(sums) / math.log(10) - naming))
                 columns = [part.column("doc_id"), *zip(*rows)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
@@ -284,16 +313,15 @@ def score_texts(docs: DataFrame, training: DataFrame, warm_up: int = 200) -> Dat
     size = total + distinct + 1
 
     top = words.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
-    top["word"] = top["word"].map(bytes)
-    frequent = {w: math.log10((c + 1) / size) for w, c in zip(top["word"], top["count"])}
-    typical = dict(zip(top["word"], top["place"].map(int)))
+    frequent = Frequent([bytes(w) for w in top["word"]], np.log10((top["count"].to_numpy(np.float64) + 1) / size),
+                        top["place"].to_numpy(np.int64))
     odds, often = tables(counted.select("place", "word", "count"), sections)
     texts = [r["text"] for r in training.select("text").limit(warm_up).toLocalIterator()]
-    start = Reader(odds, often, typical).start_weights(texts)
+    start = start_weights(texts, odds, often, [frequent.section(frequent.find(split(t))) for t in texts])
     send = spark.sparkContext.broadcast
 
     scored = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-              .mapInArrow(_scorer(send((odds, often, start)), send((frequent, typical))),
+              .mapInArrow(_scorer(send((odds, often, start)), send(frequent)),
                           "doc_id long, n_tokens long, n_known long, base_score double, rare array<binary>, score double"))
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored_texts")
     count = F.coalesce(F.col("count"), F.lit(0))

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,13 +141,13 @@ def test_text_scores_are_probabilities(spark):
     rows = spark.createDataFrame([("ab abc b ba", None)], "text string, section string")
     words = language_model.word_counts(rows).select(F.lit(0).alias("place"), "word", "count")
     odds, often = language_model.tables(words, 1)
-    weights = language_model.Reader(odds, often, {}).start_weights(["ab ba"])
+    weights = language_model.start_weights(["ab ba"], odds, often, [0])
     total = 0.0
     for byte in range(256):
-        # The closing space follows the byte in question and is cut off.
-        data = next(language_model.looked_up([b"ab" + bytes([byte])], odds[0], often[0]))
-        rows = language_model.np.frombuffer(data, "i1").reshape(-1, language_model.FIELDS)[2:3]
-        total += math.exp(language_model.mixed(rows, weights)[0])
+        # Only the third byte's row counts, not the closing space's.
+        rows, _ = language_model.looked_up([b"ab" + bytes([byte])], odds[0], often[0])
+        sums = np.rint(language_model.mixed(rows[2:3], weights) * language_model.STEPS)
+        total += math.exp(language_model.log_probability(sums))
     assert total == pytest.approx(1, abs=1e-4)
 
 

@@ -9,6 +9,8 @@ read back.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from plantflow.operators import joins as J
 from plantflow.operators import passages as P
 from plantflow.operators.ranking import first_rows, number_rows
 from plantflow.sources import sinks
-from plantflow.sources.tables import Tables
+from plantflow.sources.tables import Tables, register_sources, scan_table
 
 V = list(R.VEHICLE)
 
@@ -360,3 +362,38 @@ def defect_fact_job(spark: SparkSession, root: str) -> DataFrame:
 
 def open_scans_job(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, "open_scans", open_scans(Tables(spark, root).part_scans), None)
+
+
+def refresh_result_fact(spark: SparkSession, table: str, start: _dt.date | None, end: _dt.date,
+                        sources: Mapping[str, str]) -> None:
+    """Rebuilds the capture days ``start`` to ``end`` of a named result fact.
+
+    ``sources`` gives the catalog name of each input table.  Only results are
+    limited to the days; their vehicles' anchors count whenever they happened.
+    The table is created when it does not exist; other days stay as they are.
+    """
+    t = {name: scan_table(spark, source) for name, source in sources.items()}
+    results = t["test_results"].where(F.col("capture_time") < F.lit(_dt.datetime.combine(end, _dt.time())
+                                                                    + _dt.timedelta(days=1)))
+    if start is not None:
+        results = results.where(F.col("capture_time") >= F.lit(_dt.datetime.combine(start, _dt.time())))
+    fact = result_fact(results, t["test_measurements"], t["quality_texts"], t["passages"], t["plant_schedule"])
+    sinks.overwrite_partitions(fact, table, ["werk", "cal_date"])
+
+
+def result_fact_refresh_job(spark: SparkSession, root: str, start: _dt.date = _dt.date(2025, 1, 5),
+                            end: _dt.date = _dt.date(2025, 1, 20), filled: _dt.date = _dt.date(2025, 1, 10),
+                            table: str | None = None) -> DataFrame:
+    """Fills a named table up to one day, then refreshes a range of days twice, as
+    an hourly run and its restart do."""
+    t = Tables(spark, root)
+    run = uuid.uuid4().hex[:8]
+    names = {n: f"{n}_{run}" for n in ("test_results", "test_measurements", "quality_texts", "plant_schedule")}
+    register_sources(spark, {view: getattr(t, n) for n, view in names.items()})
+    names["passages"] = f"anchor_passages_{run}"
+    sinks.overwrite_table(P.at_checkpoints(t.passages, ["A700"]), names["passages"])
+    table = table or f"result_fact_{run}"
+    refresh_result_fact(spark, table, None, filled, names)
+    for _ in range(2):
+        refresh_result_fact(spark, table, start, end, names)
+    return spark.table(table).select(*RESULT_FACT_COLUMNS)

@@ -360,8 +360,17 @@ class GateInputs:
         return open_quality_evidence(t.test_results, t.vehicle_checks, t.part_scans, t.defects, since)
 
 
+def history_gates(g: GateInputs) -> DataFrame:
+    """Rows of the gates that judge a vehicle's whole history: all but ZP7."""
+    return _united(g, [])
+
+
 def all_gates(g: GateInputs, bizdate: _dt.date = R.BIZDATE) -> DataFrame:
     """Rows of all thirteen gates, with torque tallies where they apply."""
+    return _united(g, [gate_zp7(g.passage_rows, g.evidence(), bizdate - _dt.timedelta(days=1))])
+
+
+def _united(g: GateInputs, more: list[DataFrame]) -> DataFrame:
     parts = [
         gate_road_water(g.check_rows),
         gate_vp_measured(g.result_rows),
@@ -373,7 +382,7 @@ def all_gates(g: GateInputs, bizdate: _dt.date = R.BIZDATE) -> DataFrame:
         gate_als(g.verdict_rows),
         gate_rolling_status(g.passage_rows),
         gate_rolling_results(g.verdict_rows),
-        gate_zp7(g.passage_rows, g.evidence(), bizdate - _dt.timedelta(days=1)),
+        *more,
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -63,8 +63,7 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
 def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; all others survive.
 
-    The ``dynamic`` overwrite mode is set on this write alone, so the session
-    setting does not matter.  Rerunning the same write leaves the table as it
+    The ``dynamic`` overwrite mode holds for this write alone.  Rerunning the same write leaves the table as it
     was.  A partition whose new result is empty is not cleared.
     """
     by = list(by)
@@ -78,9 +77,14 @@ def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str], fmt: str
         return
     spark = df.sparkSession
     if spark.catalog.tableExists(target):
-        order = spark.table(target).columns
-        (ordered.select(*order).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(target, overwrite=True))
+        # Inserts into a catalog table follow the session's mode, not the writer's.
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "dynamic")
+        try:
+            ordered.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
+        finally:
+            spark.conf.set(setting, before)
     else:
         ordered.write.mode("overwrite").partitionBy(*by).format(fmt).saveAsTable(target)
 
@@ -123,8 +127,7 @@ def jdbc_reload(df: DataFrame, url: str, table: str, properties: Mapping[str, st
     """
     props = dict(properties or {})
     props.update({"truncate": "true", "batchsize": str(batchsize)})
-    df.coalesce(num_partitions).write.mode("overwrite").option("numPartitions", num_partitions) \
-        .jdbc(url, table, properties=props)
+    df.write.mode("overwrite").option("numPartitions", num_partitions).jdbc(url, table, properties=props)
 
 
 def serving_reload(df: DataFrame, target: str, batchsize: int = 10000, url: str | None = None,

@@ -5,10 +5,10 @@ mark, and predicted bit by bit.  Several predictors look up the bits seen so
 far in hashed contexts: the byte before, the three bytes before, and the word
 so far.  Their log odds are added up with weights from a gate, which depends on
 the bit's place in its byte and on how often the word so far was seen; these
-weights are learned online from training texts.  A second layer scales the sums
-for each place in a byte and is refined after every block of a text from the
-errors made in it.  The first layer is worked out once for each distinct word
-that a task meets.
+weights are learned online from training texts.  A second layer reads the sums
+with several degrees of trust and combines what they predict, each weighted by
+how well it has done in the text so far.  The probabilities of a word are worked
+out once for each distinct word that a task meets.
 
 The predictors' counts come from all training words: Spark counts the words of
 each section of the training texts, such as a language, and a table of fixed
@@ -51,11 +51,12 @@ SECTIONS = 8
 FREQUENT = 1 << 17
 REMEMBERED = 3 << 17
 BATCH = 256
-FIRST_BLOCK, LAST_BLOCK = 256, 8192
+READ = 256
 RATE = 0.005
-#: Steps per unit of log odds in the first layer's sums, and their bound.
-STEPS, BOUND = 14, 9
-FINAL_RATE = 0.02
+#: The largest log odds that a bit is given.
+BOUND = 9
+#: By how much the second layer scales the first one's log odds.
+TRUST = (0.8, 1.0, 1.25)
 POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64))
 
 
@@ -194,8 +195,8 @@ def mixed(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def learned(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The first layer's weights after reading a text, improved block by block."""
-    for start in range(0, len(rows), FIRST_BLOCK):
-        part = rows[start:start + FIRST_BLOCK]
+    for start in range(0, len(rows), READ):
+        part = rows[start:start + READ]
         wrong = 1 / (1 + np.exp(np.clip(mixed(part, weights), -BOUND, BOUND)))
         push = part[:, 1:] * np.tile(wrong, len(TABLES))
         chosen = (part[:, 0] == np.arange(GATES)[:, None]).astype(np.float32)
@@ -203,21 +204,25 @@ def learned(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights.astype(np.float32)
 
 
-def log_probability(sums: np.ndarray) -> float:
-    """Natural logarithm of a text's probability, from the first layer's sums."""
-    total, start, step = 0.0, 0, FIRST_BLOCK
-    scale = np.ones(8, np.float32)
-    while start < len(sums):
-        inputs = sums[start:start + step] * np.float32(1 / STEPS)
-        right = 1 / (1 + np.exp(np.clip(-scale * inputs, -BOUND, BOUND)))
-        four = right[:, :4] * right[:, 4:]
-        two = four[:, :2] * four[:, 2:]
-        total += float(np.log(two[:, 0] * two[:, 1]).sum(dtype=np.float64))
-        start += step
-        if start < len(sums):
-            scale = scale + FINAL_RATE * ((1 - right) * inputs).mean(axis=0)
-            step = min(2 * step, LAST_BLOCK)
-    return total
+def trusted(sums: np.ndarray) -> np.ndarray:
+    """Natural log probability of every byte under each degree of trust."""
+    found = np.empty((len(sums), len(TRUST)), np.float32)
+    for k, scale in enumerate(TRUST):
+        right = 1 / (1 + np.exp(np.clip(-scale * sums, -BOUND, BOUND)))
+        right = right[:, :4] * right[:, 4:]
+        right = right[:, :2] * right[:, 2:]
+        found[:, k] = np.log(right[:, 0] * right[:, 1])
+    return found
+
+
+def combined(logs: np.ndarray) -> float:
+    """The second layer: log probability of a text from that of its words.
+
+    Weighting each degree of trust by the probability it gave the text so far
+    comes to the mean of the probabilities that they give the whole text.
+    """
+    total = logs.sum(axis=0, dtype=np.float64)
+    return float(np.logaddexp.reduce(total) - math.log(len(TRUST)))
 
 
 def split(text: str | None) -> list[bytes]:
@@ -233,12 +238,23 @@ def start_weights(texts: list[str | None], odds: np.ndarray, often: np.ndarray,
     return weights
 
 
+def word_logs(words: list[bytes], odds: np.ndarray, often: np.ndarray, weights: np.ndarray) -> dict[bytes, bytes]:
+    """Each word's log probability under every degree of trust."""
+    found: dict[bytes, bytes] = {}
+    for k in range(0, len(words), 4096):
+        rows, sizes = looked_up(words[k:k + 4096], odds, often)
+        logs = np.add.reduceat(trusted(mixed(rows, weights)), np.cumsum(sizes) - sizes, axis=0)
+        found.update(zip(words[k:k + 4096], map(bytes, logs)))
+    return found
+
+
 class Frequent:
     """The most frequent words with their score and the section they are typical of."""
 
     def __init__(self, words: list[bytes], scores: np.ndarray, places: np.ndarray):
         self.number = {w: k for k, w in enumerate(words)}
         self.scores, self.places = scores, places
+        self.ready: list[dict[bytes, bytes]] = []
 
     def find(self, words: list[bytes]) -> np.ndarray:
         """Each word's number, or -1."""
@@ -248,6 +264,12 @@ class Frequent:
         """The section that most of the words are typical of."""
         return int(np.bincount(self.places[numbers[numbers >= 0]], minlength=1).argmax())
 
+    def prepare(self, odds: np.ndarray, often: np.ndarray, weights: np.ndarray) -> None:
+        """Works out every word's log probabilities in its own section."""
+        words = list(self.number)
+        self.ready = [word_logs([words[k] for k in np.flatnonzero(self.places == p)], odds[p], often[p], weights)
+                      for p in range(len(odds))]
+
 
 def _scorer(model, base):
     names = ["doc_id", "n_tokens", "n_known", "base_score", "rare", "score"]
@@ -257,16 +279,7 @@ def _scorer(model, base):
         odds, often, weights = model.value
         frequent = base.value
         naming = math.log10(len(odds))
-        ready: list[dict[bytes, bytes]] = [{} for _ in odds]
-
-        def prepare(place: int, known: dict[bytes, bytes], texts: list[list[bytes]]) -> None:
-            """Works the first layer out for words not met before in this section."""
-            new = list(set().union(*texts) - known.keys())
-            for k in range(0, len(new), 4096):
-                rows, sizes = looked_up(new[k:k + 4096], odds[place], often[place])
-                sums = np.rint(np.clip(mixed(rows, weights), -BOUND, BOUND) * STEPS).astype(np.int8).tobytes()
-                ends = (np.cumsum(sizes) * 8).tolist()
-                known.update(zip(new[k:k + 4096], (sums[a:b] for a, b in zip([0, *ends], ends))))
+        ready = [dict(words) for words in frequent.ready]
 
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
@@ -275,16 +288,17 @@ def _scorer(model, base):
                 numbers = [frequent.find(words) for words in texts]
                 places = [frequent.section(n) for n in numbers]
                 if sum(map(len, ready)) > REMEMBERED:
-                    ready = [{} for _ in odds]
+                    ready = [dict(words) for words in frequent.ready]
                 for place in set(places):
-                    prepare(place, ready[place], [t for t, p in zip(texts, places) if p == place])
+                    met = set().union(*(t for t, p in zip(texts, places) if p == place))
+                    ready[place].update(word_logs(list(met - ready[place].keys()), odds[place], often[place], weights))
                 rows = []
                 for words, own, place in zip(texts, numbers, places):
                     known = own[own >= 0]
                     rare = [words[k] for k in np.flatnonzero(own < 0).tolist()]
-                    sums = np.frombuffer(b"".join(map(ready[place].__getitem__, words)), np.int8).reshape(-1, 8)
+                    logs = np.frombuffer(b"".join(map(ready[place].__getitem__, words)), np.float32)
                     rows.append((len(words), len(known), float(frequent.scores[known].sum()), rare,
-                                 log_probability(sums) / math.log(10) - naming))
+                                 combined(logs.reshape(-1, len(TRUST))) / math.log(10) - naming))
                 columns = [part.column("doc_id"), *zip(*rows)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
@@ -318,6 +332,7 @@ def score_texts(docs: DataFrame, training: DataFrame, warm_up: int = 200) -> Dat
     odds, often = tables(counted.select("place", "word", "count"), sections)
     texts = [r["text"] for r in training.select("text").limit(warm_up).toLocalIterator()]
     start = start_weights(texts, odds, often, [frequent.section(frequent.find(split(t))) for t in texts])
+    frequent.prepare(odds, often, start)
     send = spark.sparkContext.broadcast
 
     scored = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

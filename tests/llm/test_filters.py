@@ -7,7 +7,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,8 +145,7 @@ def test_text_scores_are_probabilities(spark):
     for byte in range(256):
         # Only the third byte's row counts, not the closing space's.
         rows, _ = language_model.looked_up([b"ab" + bytes([byte])], odds[0], often[0])
-        sums = np.rint(language_model.mixed(rows[2:3], weights) * language_model.STEPS)
-        total += math.exp(language_model.log_probability(sums))
+        total += math.exp(language_model.combined(language_model.trusted(language_model.mixed(rows[2:3], weights))))
     assert total == pytest.approx(1, abs=1e-4)
 
 

@@ -22,13 +22,10 @@ from plantflow.functions.clock import epoch_micros
 from plantflow.operators import passages as P
 from plantflow.shipping import ship_package
 from plantflow.sources import sinks
-from plantflow.streaming.common import BatchLog, event_instant, read_stream
+from plantflow.streaming.common import BatchLog, read_stream
 
 V = list(R.VEHICLE)
-LATENESS = "12 days"
-LATENESS_MS = 12 * 24 * 3600 * 1000
 MILESTONE_CODES = [s for s, _ in R.MILESTONES]
-SHIP_CODE = "V900"
 
 # ---------------------------------------------------------------- vehicles in progress
 
@@ -37,50 +34,54 @@ WIP_OUT = T.StructType([T.StructField(n, T.StringType()) for n in ("plant", "wer
                        + [T.StructField("last_micros", T.LongType()),
                           T.StructField("shipped", T.BooleanType())])
 WIP_STATE = T.StructType([T.StructField("last_micros", T.LongType()),
-                          T.StructField("last_status", T.StringType()),
-                          T.StructField("shipped", T.BooleanType())])
+                          T.StructField("last_status", T.StringType())])
 
 
 def _wip_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Latest milestone of one (plant, vehicle); once shipped, the key is
-    reported as shipped and its state is dropped after the watermark passes."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        last_micros, last_status, shipped = state.get
-    else:
-        last_micros, last_status, shipped = None, None, False
+    """Latest milestone of one (plant, vehicle).  Once it ships, that is reported
+    and its state removed at once."""
+    last_micros, last_status = state.get if state.exists else (None, None)
+    shipped = False
     for pdf in batches:
-        if pdf.empty:
-            continue
-        shipped = shipped or bool((pdf["status0"] == SHIP_CODE).any())
-        best = pdf.sort_values(["micros", "status0"]).iloc[-1]
-        cand = (int(best["micros"]), str(best["status0"]))
-        if last_micros is None or cand > (last_micros, last_status):
-            last_micros, last_status = cand
-    state.update((last_micros, last_status, shipped))
+        shipped = shipped or bool((pdf["status0"] == R.SHIP_CHECKPOINT).any())
+        timed = pdf[pdf["micros"].notna()]
+        if not timed.empty:
+            best = timed.sort_values(["micros", "status0"]).iloc[-1]
+            cand = (int(best["micros"]), str(best["status0"]))
+            if last_micros is None or cand > (last_micros, last_status):
+                last_micros, last_status = cand
     if shipped:
-        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), last_micros // 1000) + LATENESS_MS)
-    yield pd.DataFrame([{"plant": key[0], "werk": key[1], "spj": key[2], "kanr": key[3],
-                         "last_status": last_status, "last_micros": last_micros, "shipped": shipped}])
+        if state.exists:
+            state.remove()
+    else:
+        state.update((last_micros, last_status))
+    yield pd.DataFrame([{"plant": key[0], "werk": key[1], "spj": key[2], "kanr": key[3], "last_status": last_status,
+                         "last_micros": last_micros, "shipped": shipped}]).astype({"last_micros": "Int64"})
 
 
 def wip_state_updates(passages: DataFrame) -> DataFrame:
-    """Per (plant, vehicle) updates of the latest milestone from a passage stream."""
+    """Per (plant, vehicle) updates of the latest milestone from a passage stream.
+
+    A shipping passage counts even without a time.  No watermark is needed, so a
+    passage dated far ahead makes no later one late.
+    """
+    counts = F.col("mdatumzeit").isNotNull() | (F.col("status0") == R.SHIP_CHECKPOINT)
     df = P.with_plant(P.valid(passages)).where(
-        F.col("plant").isNotNull() & F.col("mdatumzeit").isNotNull()
-        & F.col("status0").isin(*MILESTONE_CODES))
-    df = df.select("plant", *V, "status0", epoch_micros("mdatumzeit").alias("micros"),
-                   event_instant("mdatumzeit").alias("_ev")).withWatermark("_ev", LATENESS)
+        F.col("plant").isNotNull() & counts & F.col("status0").isin(*MILESTONE_CODES))
+    df = df.select("plant", *V, "status0", epoch_micros("mdatumzeit").alias("micros"))
     return df.groupBy("plant", *V).applyInPandasWithState(
-        _wip_update, WIP_OUT, WIP_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+        _wip_update, WIP_OUT, WIP_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def wip_state_table(spark: SparkSession, log: BatchLog) -> DataFrame:
-    """Vehicles in progress: the latest update per key, shipped ones removed."""
+    """Vehicles in progress: the latest update of every key that never shipped.
+
+    A passage that arrives after its vehicle shipped starts new state, which the
+    earlier report of shipping overrules.
+    """
     latest = log.latest(spark, WIP_OUT, ["plant", *V])
-    return latest.where(~F.col("shipped")).select(
+    shipped = log.read(spark, WIP_OUT).where("shipped").select("plant", *V).distinct()
+    return latest.join(shipped, ["plant", *V], "left_anti").select(
         *V, "plant", "last_status",
         F.timestamp_add("MICROSECOND", F.col("last_micros"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
         .alias("last_time"))
@@ -103,14 +104,15 @@ def wip_state_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 ALERT_OUT = T.StructType([T.StructField(n, T.StringType()) for n in ("werk", "spj", "kanr", "result_name")]
                          + [T.StructField("third_micros", T.LongType()),
-                            T.StructField("failures", T.LongType())])
+                            T.StructField("failures", T.LongType()),
+                            T.StructField("alert", T.BooleanType())])
 ALERT_STATE = T.StructType([T.StructField("micros", T.ArrayType(T.LongType())),
                             T.StructField("row_ids", T.ArrayType(T.LongType()))])
 
 
 def _alert_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Distinct failures of one (vehicle, test); the alert carries the third
-    failure time and the count, emitted whenever they change."""
+    """Distinct failures of one (vehicle, test).  ``alert`` is true only in the
+    update that brings the third failure; later ones only correct the count."""
     seen = {}
     if state.exists:
         micros, ids = state.get
@@ -125,7 +127,7 @@ def _alert_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     if len(seen) >= 3:
         third = sorted(seen.values())[2]
         yield pd.DataFrame([{"werk": key[0], "spj": key[1], "kanr": key[2], "result_name": key[3],
-                             "third_micros": third, "failures": len(seen)}])
+                             "third_micros": third, "failures": len(seen), "alert": before < 3}])
 
 
 def alert_updates(results: DataFrame) -> DataFrame:

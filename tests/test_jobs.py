@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from plantflow import rules as R
+from plantflow.operators import passages as P
 from plantflow.plans import facts, intake, learning, wip
 from plantflow.sources.tables import Tables
 from plantflow.streaming import sessions, slices, state
@@ -44,11 +45,12 @@ def test_session_stream_equals_batch(spark, sf_dir):
 
 def test_wip_state_stream_equals_batch(spark, sf_dir):
     p = Tables(spark, sf_dir).passages
-    rows = (slices.countable(p).where(F.col("status0").isin(*state.MILESTONE_CODES)))
-    agg = rows.groupBy("plant", "werk", "spj", "kanr").agg(
-        F.max(F.struct("mdatumzeit", "status0")).alias("m"),
-        F.max((F.col("status0") == "V900").cast("int")).alias("shipped"))
-    want = agg.where(F.col("shipped") == 0).select(
+    valid = P.with_plant(P.valid(p)).where("plant IS NOT NULL")
+    shipped = valid.where("status0 = 'V900'").select("plant", "werk", "spj", "kanr").distinct()
+    assert valid.where("status0 = 'V900' AND mdatumzeit IS NULL").count() > 0
+    rows = valid.where(F.col("mdatumzeit").isNotNull() & F.col("status0").isin(*state.MILESTONE_CODES))
+    agg = rows.groupBy("plant", "werk", "spj", "kanr").agg(F.max(F.struct("mdatumzeit", "status0")).alias("m"))
+    want = agg.join(shipped, ["plant", "werk", "spj", "kanr"], "left_anti").select(
         "werk", "spj", "kanr", "plant", F.col("m.status0").alias("last_status"),
         F.col("m.mdatumzeit").alias("last_time"))
     _same(state.wip_state_stream_job(spark, sf_dir), want)

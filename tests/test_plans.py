@@ -18,7 +18,7 @@ def _plan(df) -> str:
 def _builders(t: Tables):
     return {
         "passage_fact": lambda: passage_fact.passage_fact(t.passages, t.vehicle_orders, t.model_catalog,
-                                                          t.plant_schedule),
+                                                          t.plant_schedule, t.transfer_rules),
         "passage_fact_fixed": lambda: passage_fact.passage_fact_fixed(t.passages, t.vehicle_orders,
                                                                       t.model_catalog),
         "result_fact": lambda: facts.result_fact(t.test_results, t.test_measurements, t.quality_texts,
@@ -29,7 +29,8 @@ def _builders(t: Tables):
         "gate_ledger": lambda: gates.gate_ledger(gates.GateInputs(t)),
         "wip_buffer": lambda: wip.wip_buffer(t.passages, t.vehicle_orders, t.plant_schedule),
         "volume_feed": lambda: volume.volume_feed(t.passages, t.vehicle_orders),
-        "spacing_by_time": lambda: spacing.spacing_by_time(t.passages, t.vehicle_orders),
+        "spacing_by_time": lambda: spacing.spacing_by_time(t.passages, t.vehicle_orders, t.spacing_models,
+                                                           t.roof_colours),
         "shift_output": lambda: shifts.shift_output(t.passages, shifts.shift_calendar(t.shift_segments,
                                                                                       t.shift_days)),
         "route_order_breaches": lambda: reports.route_order_breaches(t.passages),

@@ -60,7 +60,7 @@ def test_audit_sample_sizes_and_repeatability(spark, sf_dir):
 
 def test_transition_rank_equals_dense_power_iteration(spark, sf_dir):
     t = Tables(spark, sf_dir)
-    got = {r.status0: (r.score, r.out_moves) for r in learning.station_transition_rank(spark, t.passages).collect()}
+    got = {r.status0: (r.score, r.out_moves) for r in learning.station_transition_rank(t.passages).collect()}
     # Brute force: moves from a plain per-vehicle ordering on the driver.
     rows = P.valid(t.passages).where(F.col("mdatumzeit").isNotNull()).select(*V, "status0", "mdatumzeit").toPandas()
     rows = rows.sort_values(V + ["mdatumzeit", "status0"])

@@ -18,6 +18,6 @@ SELECT werk, shiftid,
             WHEN substring(shopname, 5, 1) IN ('A','B','P') THEN substring(shopname, 5, 1) END AS shopname_t,
        seqno, starttime, endtime, round(CASE WHEN hrs > 4 THEN hrs - 0.5 ELSE hrs END, 2) AS workinghours,
        st AS start_time, en AS end_time, shiftname,
-       replace(substring(shiftname, 1, 1) || regexp_replace(substring(shiftname, 2), '[/~&@#=ABCLT]', '', 'g'), '*', '') AS shiftname_new,
+       regexp_replace(substring(shiftname, 1, 1) || regexp_replace(substring(shiftname, 2), '[=ABCLT]', '', 'g'), '[*/~&@#]', '', 'g') AS shiftname_new,
        isneedbreak, shiftdate
 FROM h

@@ -247,9 +247,9 @@ SHIFT_PLANTS = {"PFM": "CPM", "PFA2": "CPA2", "PFA3": "CPA3", "PFH1": "CPH1", "P
                 "PFY": "CPY", "PFN": "CPN", "PFC": "CPC"}
 SHIFT_SHOP_OVERRIDES = {"PFHB": ("CPH1", "PFH1")}
 SHIFT_LINE_SHOPS = {"PFA3A1": "PFA3 L1", "PFA3B1": "PFA3 L1", "PFA3A2": "PFA3 L2", "PFA3B2": "PFA3 L2"}
-# Marker characters removed from shift names: '*' anywhere; the others except in first place.
-SHIFT_NAME_STRIP_ANYWHERE = "*"
-SHIFT_NAME_STRIP_INNER = "/~&@#=ABCLT"
+# Marker characters removed from shift names: anywhere, and except in first place.
+SHIFT_NAME_STRIP_ANYWHERE = "*/~&@#"
+SHIFT_NAME_STRIP_INNER = "=ABCLT"
 SHIFT_BREAK_HOURS = 0.5
 SHIFT_BREAK_OVER_HOURS = 4.0
 SHIFT_OUTPUT_CHECKPOINTS = {"M100": "A", "R100": "B", "L100": "P"}

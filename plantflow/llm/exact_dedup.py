@@ -44,6 +44,8 @@ def _groups(spark: SparkSession, log: str, schema, state: str) -> DataFrame:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Each store would otherwise reserve 4 MB of disk for its manifest.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "100")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *AT))
     query = (session.readStream.schema(schema).parquet(log)

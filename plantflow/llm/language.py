@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow.llm.membership import AT, located, stored
-from plantflow.shipping import ship_package
+from plantflow.llm.workers import prepare_workers, tidy
 
 UNKNOWN = "und"
 WINDOW = 2048
@@ -118,7 +118,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn(docs: DataFrame, per_language: int = 200) -> Model:
     """Fits on documents (doc_id, text, lang); rows without a language are skipped."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = located(docs).where("lang IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), *AT)
     ids = stored(rows.select("lang", "doc_id", *AT).withColumn("n", F.row_number().over(order))
@@ -155,10 +155,10 @@ def _predictor(model):
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Language and score of every text; all columns but ``text`` are passed on."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     others = docs.drop("text")
     schema = others.schema.simpleString().removeprefix("struct<").removesuffix(">")
-    return docs.mapInArrow(_predictor(spark.sparkContext.broadcast(model)),
+    return docs.mapInArrow(tidy(_predictor(spark.sparkContext.broadcast(model))),
                            ", ".join(filter(None, [schema, "lang_pred string, score double"])))
 
 

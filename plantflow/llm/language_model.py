@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from plantflow.llm.language import held_out
 from plantflow.llm.membership import stored
-from plantflow.shipping import ship_package
+from plantflow.llm.workers import joined, prepare_workers
 
 #: Table sizes, as powers of two, of the three contexts.
 TABLES = (16, 20, 22)
@@ -112,7 +112,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(section, word, count) over all texts; the end mark counts as a word."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     parts = docs.select("section", "text").mapInArrow(_count_words, "section string, word binary, count long")
     return parts.groupBy("section", "word").agg(F.sum("count").alias("count"))
 
@@ -120,9 +120,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Zeros and ones seen in every position of a section's table, in blocks."""
     tables: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for start in range(0, batch.num_rows, 2048):
-            part = batch.slice(start, 2048)
+    for batch in joined(batches, 4096):
+        for start in range(0, batch.num_rows, 4096):
+            part = batch.slice(start, 4096)
             places = np.array(part.column("place").to_pylist())
             for place in np.unique(places).tolist():
                 own = part.filter(pa.array(places == place))

@@ -22,7 +22,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from plantflow.shipping import ship_package
+from plantflow.llm.workers import prepare_workers
 
 PHRASES = {
     "gnu general public license": "gpl",
@@ -146,7 +146,7 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence terms of every document (``doc_id``, ``text``)."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_scan_batches, SCHEMA)
 
 

@@ -32,16 +32,17 @@ from pyspark.sql import functions as F
 
 from plantflow.llm.components import components
 from plantflow.llm.membership import key_bitmap, stored, with_membership, without_rows
-from plantflow.shipping import ship_package
+from plantflow.llm.workers import give_back_memory, prepare_workers, tidy
 
 COUNTERS = 1 << 20
 BLOCK = 1 << 14
+SLICE = 256
 #: By how much of a set's size its prefix is lengthened: usually, and when it looks costly.
 USUAL, COSTLY = 0.05, 0.15
 #: A prefix looks costly if its shingles seem to be this many times as frequent as most.
 PARTNERS = 4.0
 #: Shingles that one verifying task holds for each of its two blocks.
-HELD = 1 << 22
+HELD = 1 << 19
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,20 +93,14 @@ def _measure(size: int):
         types = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
         counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
-            sizes, signatures, held = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = shingles(text, size)
-                sizes.append(len(found))
-                signatures.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                held.append((found & np.uint64(COUNTERS - 1)).astype(np.int32))
-                if sum(map(len, held[-64:])) > COUNTERS or len(held) >= 4096:
-                    counts += np.bincount(np.concatenate(held), minlength=COUNTERS).astype(np.int32)
-                    held = []
-            if held:
-                counts += np.bincount(np.concatenate(held), minlength=COUNTERS).astype(np.int32)
-            none = pa.nulls(len(sizes))
-            columns = [batch.column("doc_id"), sizes, signatures, none.cast(pa.int32()), none.cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                found = [shingles(t, size) for t in part.column("text").to_pylist()]
+                for own in found:
+                    np.add.at(counts, (own & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+                signatures = [hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in found]
+                columns = [part.column("doc_id"), [len(own) for own in found], signatures, *[[None] * len(found)] * 2]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
         blocks = [k for k in range(COUNTERS // BLOCK) if counts[k * BLOCK:(k + 1) * BLOCK].any()]
         rows = [None] * len(blocks)
         columns = [rows, rows, rows, blocks, [counts[k * BLOCK:(k + 1) * BLOCK].tobytes() for k in blocks]]
@@ -131,8 +126,8 @@ def _post(counts, percent: int, size: int):
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bound = PARTNERS * max(1.0, float(np.median(counts.value)))
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
                 rows: list[tuple] = []
                 for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
                     found = shingles(text, size)
@@ -224,6 +219,8 @@ def _verify(size: int, percent: int):
         pair = (int(rows.left.iloc[0]), int(rows.right.iloc[0]))
         links = linked([shingles(t, size) for t in rows.text], rows.part.to_numpy(), pair, percent)
         ids = rows.doc_id.to_numpy()
+        if len(ids) > SLICE:
+            give_back_memory()
         return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
 
     return verify
@@ -236,9 +233,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets of ``size``-word shingles; a component's id is its smallest document id.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = stored(docs.mapInArrow(_measure(size), "doc_id long, n_shingles long, signature binary, "
+    measured = stored(docs.mapInArrow(tidy(_measure(size)), "doc_id long, n_shingles long, signature binary, "
                                                       "block int, counts binary"), "shingle_sets")
     counts = np.zeros(COUNTERS, np.int64)
     blocks = measured.where("block IS NOT NULL").select("block", "counts").repartition("block")
@@ -251,7 +248,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     copies = sets.where("doc_id <> first OR doc_id IS NULL")
     single = without_rows(docs.where("doc_id IS NOT NULL"), copies, ["doc_id"])
 
-    posts = stored(single.mapInArrow(_post(spark.sparkContext.broadcast(counts), percent, size),
+    posts = stored(single.mapInArrow(tidy(_post(spark.sparkContext.broadcast(counts), percent, size)),
                                      "doc_id long, n long, costly boolean, shingle long, usual boolean"), "postings")
     found = stored(candidates(posts, percent), "candidates")
     roots = found.groupBy("shingle").agg(F.min("doc_id").alias("root"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from plantflow.llm.components import components
 from plantflow.llm.membership import stored
-from plantflow.shipping import ship_package
+from plantflow.llm.workers import prepare_workers
 
 CODE_BITS = 128
 #: Vectors of one block; a task holds two blocks.
@@ -135,7 +135,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.99)
     component's id is its smallest vector id.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                              F.col("embedding").cast("array<double>").alias("embedding"), "label")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))

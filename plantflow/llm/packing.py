@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from plantflow.llm.membership import stored
 from plantflow.llm.tokens import default_ranks, encoding, read_ranks
-from plantflow.shipping import ship_package
+from plantflow.llm.workers import prepare_workers, tidy
 
 CAPACITY = 2048
 END = 0
@@ -63,10 +63,10 @@ def pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFr
     document may be shorter than ``capacity``.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(_cutter(ranks, capacity), PIECES))
+            .mapInArrow(tidy(_cutter(ranks, capacity)), PIECES))
 
 
 class _Stock:

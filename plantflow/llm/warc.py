@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.llm.membership import AT, key_bitmap, located, stored, with_membership
-from plantflow.shipping import ship_package
+from plantflow.llm.workers import prepare_workers
 from plantflow.sources.sinks import fresh_location
 
 INDEX = ("page_id long, url string, payload_digest string, record_type string, "
@@ -122,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0,
 
     Payloads shorter than ``revisit_from`` bytes are always stored in full.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = located(pages).select("page_id", "url", "html", *AT, F.sha2(html, 256).alias("content"))
     last = F.max(F.struct("page_id", *AT)).alias("last")
@@ -184,7 +184,7 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
 
     With ``payloads=False`` the payload column stays null; it is checked all the same.
     """
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     ordered = (index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
                .sortWithinPartitions("archive", "offset"))
     return ordered.mapInArrow(_reader(payloads), RECORDS)

@@ -4,11 +4,9 @@ A text is read as its words in lower case, each followed by a space, and an end
 mark, and predicted bit by bit.  Several predictors look up the bits seen so
 far in hashed contexts: the byte before, the three bytes before, and the word
 so far.  Their log odds are added up with weights from a gate, which depends on
-the bit's place in its byte and on how often the word so far was seen; these
-weights are learned online from training texts.  A second layer reads the sums
-with several degrees of trust and combines what they predict, each weighted by
-how well it has done in the text so far.  The probabilities of a word are worked
-out once for each distinct word that a task meets.
+the bit's place in its byte and on how often the word so far was seen.  The
+weights start from what training texts taught and are refined after every block
+of the text being scored, from the errors made in it.
 
 The predictors' counts come from all training words: Spark counts the words of
 each section of the training texts, such as a language, and a table of fixed
@@ -49,14 +47,16 @@ END = b"\xff"
 #: Sections with a table of their own; smaller ones share the last.
 SECTIONS = 8
 FREQUENT = 1 << 17
-REMEMBERED = 3 << 17
+REMEMBERED = 1 << 18
 BATCH = 256
-READ = 256
+#: Bytes read between two updates of the weights: at first, and at most.
+FIRST_BLOCK, LAST_BLOCK = 256, 8192
+#: Words of a text that are looked up at a time.
+PIECE = 1 << 14
 RATE = 0.005
 #: The largest log odds that a bit is given.
 BOUND = 9
-#: By how much the second layer scales the first one's log odds.
-TRUST = (0.8, 1.0, 1.25)
+FIRST_WEIGHTS = np.full((GATES, 8 * len(TABLES)), 0.4 / UNIT, np.float32)
 POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64))
 
 
@@ -188,41 +188,30 @@ def looked_up(words: list[bytes], odds: np.ndarray, often: np.ndarray) -> tuple[
 
 
 def mixed(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The first layer: the predictors' log odds added up with the gate's weights."""
+    """The predictors' log odds of every bit, added up with the gate's weights."""
     parts = rows[:, 1:] * weights[rows[:, 0]]
     return sum(parts[:, 8 * k:8 * k + 8] for k in range(len(TABLES)))
 
 
-def learned(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The first layer's weights after reading a text, improved block by block."""
-    for start in range(0, len(rows), READ):
-        part = rows[start:start + READ]
-        wrong = 1 / (1 + np.exp(np.clip(mixed(part, weights), -BOUND, BOUND)))
-        push = part[:, 1:] * np.tile(wrong, len(TABLES))
-        chosen = (part[:, 0] == np.arange(GATES)[:, None]).astype(np.float32)
-        weights = weights + RATE / UNIT * (chosen @ push) / (chosen.sum(axis=1, keepdims=True) + 64)
-    return weights.astype(np.float32)
-
-
-def trusted(sums: np.ndarray) -> np.ndarray:
-    """Natural log probability of every byte under each degree of trust."""
-    found = np.empty((len(sums), len(TRUST)), np.float32)
-    for k, scale in enumerate(TRUST):
-        right = 1 / (1 + np.exp(np.clip(-scale * sums, -BOUND, BOUND)))
-        right = right[:, :4] * right[:, 4:]
-        right = right[:, :2] * right[:, 2:]
-        found[:, k] = np.log(right[:, 0] * right[:, 1])
-    return found
-
+def read(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """Natural log probability of a text's rows, and the weights after reading them.
 
-def combined(logs: np.ndarray) -> float:
-    """The second layer: log probability of a text from that of its words.
-
-    Weighting each degree of trust by the probability it gave the text so far
-    comes to the mean of the probabilities that they give the whole text.
+    Every block is predicted with the weights that the blocks before it left.
     """
-    total = logs.sum(axis=0, dtype=np.float64)
-    return float(np.logaddexp.reduce(total) - math.log(len(TRUST)))
+    total, start, size = 0.0, 0, FIRST_BLOCK
+    while start < len(rows):
+        part = rows[start:start + size]
+        right = 1 / (1 + np.exp(np.clip(-mixed(part, weights), -BOUND, BOUND)))
+        both = right[:, :4] * right[:, 4:]
+        both = both[:, :2] * both[:, 2:]
+        total += float(np.log(both[:, 0] * both[:, 1]).sum(dtype=np.float64))
+        push = part[:, 1:] * np.tile(1 - right, len(TABLES))
+        chosen = (part[:, 0] == np.arange(GATES)[:, None]).astype(np.float32)
+        change = RATE / UNIT * (chosen @ push) / (chosen.sum(axis=1, keepdims=True) + 64)
+        weights = (weights + change).astype(np.float32)
+        start += size
+        size = min(2 * size, LAST_BLOCK)
+    return total, weights
 
 
 def split(text: str | None) -> list[bytes]:
@@ -230,21 +219,13 @@ def split(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def start_weights(texts: list[str | None], odds: np.ndarray, often: np.ndarray, places: list[int]) -> np.ndarray:
-    """The first layer's weights after reading training texts of the given sections."""
-    weights = np.full((GATES, 8 * len(TABLES)), 0.4 / UNIT, np.float32)
-    for text, place in zip(texts, places):
-        weights = learned(looked_up(split(text), odds[place], often[place])[0], weights)
-    return weights
-
-
-def word_logs(words: list[bytes], odds: np.ndarray, often: np.ndarray, weights: np.ndarray) -> dict[bytes, bytes]:
-    """Each word's log probability under every degree of trust."""
+def word_rows(words: list[bytes], odds: np.ndarray, often: np.ndarray) -> dict[bytes, bytes]:
+    """Each word's rows as bytes."""
     found: dict[bytes, bytes] = {}
     for k in range(0, len(words), 4096):
         rows, sizes = looked_up(words[k:k + 4096], odds, often)
-        logs = np.add.reduceat(trusted(mixed(rows, weights)), np.cumsum(sizes) - sizes, axis=0)
-        found.update(zip(words[k:k + 4096], map(bytes, logs)))
+        data, ends = rows.tobytes(), np.cumsum(sizes) * FIELDS
+        found.update(zip(words[k:k + 4096], (data[e - n:e] for e, n in zip(ends.tolist(), (sizes * FIELDS).tolist()))))
     return found
 
 
@@ -264,13 +245,46 @@ class Frequent:
         """The section that most of the words are typical of."""
         return int(np.bincount(self.places[numbers[numbers >= 0]], minlength=1).argmax())
 
-    def prepare(self, odds: np.ndarray, often: np.ndarray, weights: np.ndarray) -> None:
-        """Works out every word's log probabilities in its own section."""
+    def prepare(self, odds: np.ndarray, often: np.ndarray) -> None:
+        """Looks every word up in its own section."""
         words = list(self.number)
-        self.ready = [word_logs([words[k] for k in np.flatnonzero(self.places == p)], odds[p], often[p], weights)
+        self.ready = [word_rows([words[k] for k in np.flatnonzero(self.places == p)], odds[p], often[p])
                       for p in range(len(odds))]
 
 
+class Reader:
+    """Reads texts with the table of the section that they seem to belong to."""
+
+    def __init__(self, odds: np.ndarray, often: np.ndarray, frequent: Frequent):
+        self.odds, self.often, self.frequent = odds, often, frequent
+        self.ready = [dict(words) for words in frequent.ready]
+
+    def read(self, words: list[bytes], place: int, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """Natural log probability of a text in a section, and the weights after reading it."""
+        total, ready = 0.0, self.ready[place]
+        for k in range(0, len(words), PIECE):
+            piece = words[k:k + PIECE]
+            new = set(piece) - ready.keys()
+            if new:
+                if sum(map(len, self.ready)) + len(new) > REMEMBERED:
+                    self.ready = [dict(known) for known in self.frequent.ready]
+                    ready = self.ready[place]
+                    new = set(piece) - ready.keys()
+                ready.update(word_rows(list(new), self.odds[place], self.often[place]))
+            rows = np.frombuffer(b"".join(map(ready.__getitem__, piece)), np.int8).reshape(-1, FIELDS)
+            found, weights = read(rows, weights)
+            total += found
+        return total, weights
+
+
+def start_weights(texts: list[str | None], reader: Reader) -> np.ndarray:
+    """The weights after reading training texts."""
+    weights = FIRST_WEIGHTS
+    for words in map(split, texts):
+        weights = reader.read(words, reader.frequent.section(reader.frequent.find(words)), weights)[1]
+    return weights
+
+
 def _scorer(model, base):
     names = ["doc_id", "n_tokens", "n_known", "base_score", "rare", "score"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.float64()]
@@ -278,27 +292,20 @@ def _scorer(model, base):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odds, often, weights = model.value
         frequent = base.value
+        reader = Reader(odds, often, frequent)
         naming = math.log10(len(odds))
-        ready = [dict(words) for words in frequent.ready]
 
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
-                texts = [split(t) for t in part.column("text").to_pylist()]
-                numbers = [frequent.find(words) for words in texts]
-                places = [frequent.section(n) for n in numbers]
-                if sum(map(len, ready)) > REMEMBERED:
-                    ready = [dict(words) for words in frequent.ready]
-                for place in set(places):
-                    met = set().union(*(t for t, p in zip(texts, places) if p == place))
-                    ready[place].update(word_logs(list(met - ready[place].keys()), odds[place], often[place], weights))
                 rows = []
-                for words, own, place in zip(texts, numbers, places):
+                for words in map(split, part.column("text").to_pylist()):
+                    own = frequent.find(words)
                     known = own[own >= 0]
                     rare = [words[k] for k in np.flatnonzero(own < 0).tolist()]
-                    logs = np.frombuffer(b"".join(map(ready[place].__getitem__, words)), np.float32)
+                    score = reader.read(words, frequent.section(own), weights)[0]
                     rows.append((len(words), len(known), float(frequent.scores[known].sum()), rare,
-                                 combined(logs.reshape(-1, len(TRUST))) / math.log(10) - naming))
+                                 score / math.log(10) - naming))
                 columns = [part.column("doc_id"), *zip(*rows)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
@@ -331,8 +338,8 @@ def score_texts(docs: DataFrame, training: DataFrame, warm_up: int = 200) -> Dat
                         top["place"].to_numpy(np.int64))
     odds, often = tables(counted.select("place", "word", "count"), sections)
     texts = [r["text"] for r in training.select("text").limit(warm_up).toLocalIterator()]
-    start = start_weights(texts, odds, often, [frequent.section(frequent.find(split(t))) for t in texts])
-    frequent.prepare(odds, often, start)
+    frequent.prepare(odds, often)
+    start = start_weights(texts, Reader(odds, often, frequent))
     send = spark.sparkContext.broadcast
 
     scored = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -140,15 +140,24 @@ def test_text_scores_are_probabilities(spark):
     rows = spark.createDataFrame([("ab abc b ba", None)], "text string, section string")
     words = language_model.word_counts(rows).select(F.lit(0).alias("place"), "word", "count")
     odds, often = language_model.tables(words, 1)
-    weights = language_model.start_weights(["ab ba"], odds, often, [0])
+    taught, _ = language_model.looked_up([b"ab", b"ba", language_model.END], odds[0], often[0])
+    weights = language_model.read(taught, language_model.FIRST_WEIGHTS)[1]
     total = 0.0
     for byte in range(256):
         # Only the third byte's row counts, not the closing space's.
         rows, _ = language_model.looked_up([b"ab" + bytes([byte])], odds[0], often[0])
-        total += math.exp(language_model.combined(language_model.trusted(language_model.mixed(rows[2:3], weights))))
+        total += math.exp(language_model.read(rows[2:3], weights)[0])
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_text_scores_adapt_to_a_long_text(spark):
+    """The model gets used to a text unlike its training texts: later words cost less."""
+    training = spark.createDataFrame(made_up(6, 40), "doc_id long, text string, section string")
+    docs = spark.createDataFrame([(k, "zzyx qqov " * k) for k in (1000, 2000, 3000)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, training).collect()}
+    assert score[3000] - score[2000] > score[2000] - score[1000] + 50
+
+
 def test_text_scores_of_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string, section string")
     assert language_model.score_texts(none, none).count() == 0

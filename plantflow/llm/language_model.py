@@ -5,8 +5,8 @@ mark, and predicted bit by bit.  Several predictors look up the bits seen so
 far in hashed contexts: the byte before, the three bytes before, and the word
 so far.  Their log odds are added up with weights from a gate, which depends on
 the bit's place in its byte and on how often the word so far was seen.  The
-weights start from what training texts taught and are refined after every block
-of the text being scored, from the errors made in it.
+weights start from what all training texts taught and are refined after every
+block of the text being scored, from the errors made in it.
 
 The predictors' counts come from all training words: Spark counts the words of
 each section of the training texts, such as a language, and a table of fixed
@@ -277,23 +277,40 @@ class Reader:
         return total, weights
 
 
-def start_weights(texts: list[str | None], reader: Reader) -> np.ndarray:
-    """The weights after reading training texts."""
-    weights = FIRST_WEIGHTS
-    for words in map(split, texts):
-        weights = reader.read(words, reader.frequent.section(reader.frequent.find(words)), weights)[1]
-    return weights
+def _learner(model, base):
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The weights after reading a task's texts, and how many words these have."""
+        frequent = base.value
+        reader, weights, amount = Reader(*model.value, frequent), FIRST_WEIGHTS, 0
+        for batch in batches:
+            for words in map(split, batch.column("text").to_pylist()):
+                weights = reader.read(words, frequent.section(frequent.find(words)), weights)[1]
+                amount += len(words)
+        if amount:
+            yield pa.RecordBatch.from_arrays([pa.array([amount], pa.int64()), pa.array([weights.tobytes()], pa.binary())],
+                                             names=["amount", "weights"])
+
+    return learn
+
 
+def start_weights(training: DataFrame, model, base) -> np.ndarray:
+    """The weights that all training texts teach: each task reads its own texts, and
+    the results are averaged by the amount of text read."""
+    total, amount = np.zeros(FIRST_WEIGHTS.shape), 0
+    for r in training.select("text").mapInArrow(_learner(model, base), "amount long, weights binary").toLocalIterator():
+        total += r["amount"] * np.frombuffer(r["weights"], np.float32).reshape(total.shape)
+        amount += r["amount"]
+    return (total / amount).astype(np.float32) if amount else FIRST_WEIGHTS
 
-def _scorer(model, base):
+
+def _scorer(model, base, weights: np.ndarray):
     names = ["doc_id", "n_tokens", "n_known", "base_score", "rare", "score"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.float64()]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odds, often, weights = model.value
         frequent = base.value
-        reader = Reader(odds, often, frequent)
-        naming = math.log10(len(odds))
+        reader = Reader(*model.value, frequent)
+        naming = math.log10(len(reader.odds))
 
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
@@ -312,12 +329,9 @@ def _scorer(model, base):
     return score
 
 
-def score_texts(docs: DataFrame, training: DataFrame, warm_up: int = 200) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probabilities of every text (doc_id, text), learned from ``training``
-    (text, section).
-
-    ``warm_up``: training texts that the starting weights are learned from.
-    """
+    (text, section)."""
     spark = docs.sparkSession
     counted = stored(word_counts(training), "section_words")
     sizes = counted.groupBy("section").agg(F.sum("count").alias("size")).orderBy(F.desc("size"), "section")
@@ -337,13 +351,13 @@ def score_texts(docs: DataFrame, training: DataFrame, warm_up: int = 200) -> Dat
     frequent = Frequent([bytes(w) for w in top["word"]], np.log10((top["count"].to_numpy(np.float64) + 1) / size),
                         top["place"].to_numpy(np.int64))
     odds, often = tables(counted.select("place", "word", "count"), sections)
-    texts = [r["text"] for r in training.select("text").limit(warm_up).toLocalIterator()]
     frequent.prepare(odds, often)
-    start = start_weights(texts, Reader(odds, often, frequent))
     send = spark.sparkContext.broadcast
+    model, base = send((odds, often)), send(frequent)
+    weights = start_weights(training, model, base)
 
     scored = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-              .mapInArrow(_scorer(send((odds, often, start)), send(frequent)),
+              .mapInArrow(_scorer(model, base, weights),
                           "doc_id long, n_tokens long, n_known long, base_score double, rare array<binary>, score double"))
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored_texts")
     count = F.coalesce(F.col("count"), F.lit(0))

@@ -158,6 +158,17 @@ def test_text_scores_adapt_to_a_long_text(spark):
     assert score[3000] - score[2000] > score[2000] - score[1000] + 50
 
 
+def test_text_scores_learn_from_all_texts(spark):
+    """Which training texts come first does not matter."""
+    rows = made_up(8, 300)
+    docs = spark.createDataFrame(made_up(9, 3), "doc_id long, text string, section string")
+    scores = []
+    for ordered in (rows, rows[300:] + rows[:300]):
+        training = spark.createDataFrame(ordered, "doc_id long, text string, section string")
+        scores.append({r.doc_id: r.score for r in language_model.score_texts(docs, training).collect()})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-4)
+
+
 def test_text_scores_of_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string, section string")
     assert language_model.score_texts(none, none).count() == 0

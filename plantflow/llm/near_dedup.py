@@ -10,8 +10,9 @@ estimated to be frequent, get a longer prefix and must share more.
 Only documents that pass are compared.  Those connected by shared prefix
 shingles form a candidate cluster, which one task verifies exactly; a large
 cluster is cut into blocks and its pairs of blocks are verified apart.  Copies
-with equal sets are represented by one of them throughout, and a task reports
-which documents belong together, not every similar pair.
+with equal sets are represented by one of them throughout.  A task compares every
+pair that can be similar and reports how many links each document has and which
+documents belong together, not the pairs themselves.
 
 Defined results: a null text, or one without words, has no shingles and is
 linked to nothing; a text shorter than one shingle is a single shingle;
@@ -172,11 +173,14 @@ def candidates(posts: DataFrame, percent: int) -> DataFrame:
     return live.select("doc_id", "shingle").join(able, "doc_id")
 
 
-def linked(sets: list[np.ndarray], blocks: np.ndarray, pair: tuple[int, int], percent: int) -> list[tuple[int, int]]:
-    """Positions of sets that belong together: for each set joined to an earlier one, that pair.
+def linked(sets: list[np.ndarray], copies: np.ndarray, blocks: np.ndarray, pair: tuple[int, int],
+           percent: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """How many documents each set is linked to, and pairs of positions that connect
+    all linked sets.
 
-    Compares exactly those pairs that share a shingle of their prefixes and are
-    not yet connected.  With two blocks only pairs across them are compared.
+    Compares exactly those pairs that share a shingle of their prefixes; a set
+    counts as often as it has ``copies``.  With two blocks only pairs across them
+    are compared.
     """
     flat = np.concatenate(sets)
     sizes = np.array([len(s) for s in sets])
@@ -184,16 +188,17 @@ def linked(sets: list[np.ndarray], blocks: np.ndarray, pair: tuple[int, int], pe
     ends = np.cumsum(sizes)
     rows = [token[e - n:e] for e, n in zip(ends, sizes)]
     group = np.arange(len(sets))
+    links = np.zeros(len(sets), np.int64)
     postings: dict[int, list[int]] = {}
     marked = np.zeros(len(count), dtype=bool)
-    links = []
+    joined = []
     for k in np.argsort(sizes, kind="stable"):
         row = rows[k]
         head = row[np.lexsort((row, count[row]))][:sizes[k] - needed(sizes[k], percent) + 1].tolist()
         near = [postings[t] for t in head if t in postings]
         if near:
             others = np.unique(np.concatenate([np.array(n) for n in near]))
-            fits = (group[others] != group[k]) & (sizes[others] >= needed(sizes[k], percent))
+            fits = sizes[others] >= needed(sizes[k], percent)
             if pair[0] != pair[1]:
                 fits &= blocks[others] != blocks[k]
             others = others[fits]
@@ -204,33 +209,39 @@ def linked(sets: list[np.ndarray], blocks: np.ndarray, pair: tuple[int, int], pe
                 both = np.add.reduceat(marked[np.concatenate([rows[o] for o in others])].astype(np.int64), starts)
                 marked[row] = False
                 similar = others[100 * both >= percent * (lengths + sizes[k] - both)]
-                for other in similar:
-                    if group[other] != group[k]:
-                        links.append((int(k), int(other)))
-                        group[group == group[other]] = group[k]
+                links[k] += copies[similar].sum()
+                links[similar] += copies[k]
+                apart = similar[group[similar] != group[k]]
+                while len(apart):
+                    joined.append((int(k), int(apart[0])))
+                    group[group == group[apart[0]]] = group[k]
+                    apart = apart[group[apart] != group[k]]
         for t in head:
             if count[t] > 1:
                 postings.setdefault(t, []).append(k)
-    return links
+    return links, joined
 
 
 def _verify(size: int, percent: int):
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         pair = (int(rows.left.iloc[0]), int(rows.right.iloc[0]))
-        links = linked([shingles(t, size) for t in rows.text], rows.part.to_numpy(), pair, percent)
-        ids = rows.doc_id.to_numpy()
+        links, joined = linked([shingles(t, size) for t in rows.text], rows.copies.to_numpy(), rows.part.to_numpy(),
+                               pair, percent)
+        ids, some = rows.doc_id.to_numpy(), np.flatnonzero(links)
         if len(ids) > SLICE:
             give_back_memory()
-        return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
+        return pd.DataFrame({"a": [*ids[some], *(ids[a] for a, _ in joined)], "b": [*ids[some], *(ids[b] for _, b in joined)],
+                             "links": [*links[some], *[0] * len(joined)]}, dtype="int64")
 
     return verify
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document (doc_id, text).
+    """(doc_id, n_shingles, n_links, component_id) for every document (doc_id, text).
 
     Documents are linked when 100 * |A and B| >= percent * |A or B| for their
-    sets of ``size``-word shingles; a component's id is its smallest document id.
+    sets of ``size``-word shingles; copies are linked to each other.  A component's
+    id is its smallest document id.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -243,7 +254,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         counts[r["block"] * BLOCK:(r["block"] + 1) * BLOCK] = np.frombuffer(r["counts"], np.int64)
 
     sets = measured.where("block IS NULL").select("doc_id", "n_shingles", "signature")
-    first = sets.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first"))
+    first = sets.where("n_shingles > 0").groupBy("signature").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     sets = stored(sets.join(first, "signature", "left"), "shingle_copies")
     copies = sets.where("doc_id <> first OR doc_id IS NULL")
     single = without_rows(docs.where("doc_id IS NOT NULL"), copies, ["doc_id"])
@@ -254,19 +266,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     roots = found.groupBy("shingle").agg(F.min("doc_id").alias("root"))
     clusters = components(found.join(roots, "shingle").select("doc_id", "root").distinct())
     members = clusters.join(found.select("doc_id", "n").distinct(), F.col("node") == F.col("doc_id"))
+    members = members.join(sets.where("doc_id = first").select("doc_id", "copies").dropDuplicates(["doc_id"]), "doc_id")
     parts = members.groupBy("component").agg(F.ceil(F.sum("n") / HELD).alias("parts"))
     members = stored(members.join(parts, "component").select(
-        "doc_id", "component", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")), "clusters")
+        "doc_id", "copies", "component", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")), "clusters")
 
     texts = (with_membership(docs, ["doc_id"], key_bitmap(members, ["doc_id"]), "_member").where("_member")
              .drop("_member").dropDuplicates(["doc_id"]).join(members, "doc_id"))
     tasks = (texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("component", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
-                     "part", "doc_id", "text"))
-    links = tasks.groupBy("component", "left", "right").applyInPandas(_verify(size, percent), "a long, b long")
-    groups = components(links).select(F.col("node").alias("first"), "component")
-    return sets.join(groups, "first", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+                     "part", "doc_id", "copies", "text"))
+    found = stored(tasks.groupBy("component", "left", "right")
+                   .applyInPandas(_verify(size, percent), "a long, b long, links long"), "similar_sets")
+    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    groups = components(found.select("a", "b")).select(F.col("node").alias("first"), "component")
+    return sets.join(links, "first", "left").join(groups, "first", "left").select(
+        "doc_id", "n_shingles", F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
+        F.coalesce("component", "first", "doc_id").alias("component_id"))
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -113,12 +114,14 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
         want = groups(list(texts), links)
         found = near_dedup.similar_groups(docs, size, percent).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), want[k]) for k in texts}
+        ends = Counter(k for link in links for k in link)
+        assert {r.doc_id: r.n_links for r in found} == {k: ends[k] for k in texts}
 
 
 def test_near_copies_of_nothing(spark):
     none = spark.createDataFrame([(None, None), (1, None)], "doc_id long, text string")
     assert near_dedup.similar_groups(none.limit(0)).count() == 0
-    assert {tuple(r) for r in near_dedup.similar_groups(none).collect()} == {(None, 0, None), (1, 0, 1)}
+    assert {tuple(r) for r in near_dedup.similar_groups(none).collect()} == {(None, 0, 0, None), (1, 0, 0, 1)}
 
 
 def test_near_vectors_match_brute_force(spark, monkeypatch):

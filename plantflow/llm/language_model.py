@@ -264,13 +264,13 @@ class Reader:
         total, ready = 0.0, self.ready[place]
         for k in range(0, len(words), PIECE):
             piece = words[k:k + PIECE]
-            new = set(piece) - ready.keys()
+            new = [w for w in set(piece) if w not in ready]
             if new:
                 if sum(map(len, self.ready)) + len(new) > REMEMBERED:
                     self.ready = [dict(known) for known in self.frequent.ready]
                     ready = self.ready[place]
-                    new = set(piece) - ready.keys()
-                ready.update(word_rows(list(new), self.odds[place], self.often[place]))
+                    new = [w for w in set(piece) if w not in ready]
+                ready.update(word_rows(new, self.odds[place], self.often[place]))
             rows = np.frombuffer(b"".join(map(ready.__getitem__, piece)), np.int8).reshape(-1, FIELDS)
             found, weights = read(rows, weights)
             total += found
@@ -297,7 +297,7 @@ def start_weights(training: DataFrame, model, base) -> np.ndarray:
     """The weights that all training texts teach: each task reads its own texts, and
     the results are averaged by the amount of text read."""
     total, amount = np.zeros(FIRST_WEIGHTS.shape), 0
-    for r in training.select("text").mapInArrow(_learner(model, base), "amount long, weights binary").toLocalIterator():
+    for r in training.select("text").mapInArrow(_learner(model, base), "amount long, weights binary").collect():
         total += r["amount"] * np.frombuffer(r["weights"], np.float32).reshape(total.shape)
         amount += r["amount"]
     return (total / amount).astype(np.float32) if amount else FIRST_WEIGHTS

@@ -1,8 +1,7 @@
 """Passage operators: validity, plant, checkpoint labels and production day.
 
 These are the steps every shop-floor report starts from.  All of them are
-narrow (row-local) except the production day, which joins a small,
-size-checked schedule and so never shuffles the passages.
+narrow (row-local) except the production day, which joins one row per plant.
 """
 
 from __future__ import annotations
@@ -40,19 +39,11 @@ def with_labels(df: DataFrame, names: Mapping[str, str] = R.REPORTING_NAMES,
              .withColumn("status0_t", P.reporting_name("status0", names))
 
 
-def schedule_days(schedule: DataFrame) -> DataFrame:
-    """One row per plant and calendar day covered by an effective-dated
-    schedule row (both bounds inclusive).  Overlapping rows give one row each.
-
-    The result is bounded by plants x days of the schedule, not by the facts,
-    which is what lets it be broadcast.
-    """
-    return (schedule
-            .where(F.col("start_date") <= F.col("end_date"))
-            .select(F.col("factory").alias("_sched_plant"),
-                    F.explode(F.sequence("start_date", "end_date")).alias("_sched_day"),
-                    F.col("start_time").alias("day_start"),
-                    F.col("end_time").alias("day_end")))
+def schedule_periods(schedule: DataFrame) -> DataFrame:
+    """One row per plant with all periods of its effective-dated schedule."""
+    period = F.struct("start_date", "end_date", F.col("start_time").alias("day_start"), F.col("end_time").alias("day_end"))
+    return (schedule.where(F.col("start_date") <= F.col("end_date"))
+            .groupBy(F.col("factory").alias("_sched_plant")).agg(F.sort_array(F.collect_list(period)).alias("_periods")))
 
 
 def with_production_day(df: DataFrame, schedule: DataFrame, ts: str = "mdatumzeit",
@@ -65,19 +56,19 @@ def with_production_day(df: DataFrame, schedule: DataFrame, ts: str = "mdatumzei
     carry the matching row's times (NULL without one).  An overlap of schedule
     rows yields one output row per covering row.
 
-    The schedule side is expanded to (plant, day), which makes this an equi-join
-    with a side whose size does not depend on the facts.
+    Each row gets its plant's periods and looks its own day up among them, so a
+    period without an end costs no more than one of a day.
     """
-    days = schedule_days(schedule)
     keyed = df.withColumn("_cal_day", F.to_date(F.col(ts)))
-    joined = keyed.join(
-        days,
-        (keyed[plant] == days["_sched_plant"]) & (keyed["_cal_day"] == days["_sched_day"]),
-        "left")
+    periods = schedule_periods(schedule)
+    joined = keyed.join(periods, keyed[plant] == periods["_sched_plant"], "left")
+    covering = F.filter("_periods", lambda p: F.col("_cal_day").between(p["start_date"], p["end_date"]))
+    joined = joined.select(*keyed.columns, F.explode_outer(covering).alias("_period"))
+    joined = joined.select(*keyed.columns, "_period.day_start", "_period.day_end")
     start = clock.hhmm_minutes("day_start")
     secs = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
     day = F.when(secs >= start * 60, F.col("_cal_day")).otherwise(F.date_sub("_cal_day", 1))
-    return joined.withColumn(out, day).drop("_cal_day", "_sched_plant", "_sched_day")
+    return joined.withColumn(out, day).drop("_cal_day")
 
 
 def passage_rows(passages: DataFrame, schedule: DataFrame) -> DataFrame:

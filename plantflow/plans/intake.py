@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from plantflow import rules as R
 from plantflow import schemas
 from plantflow.sources import sinks
+from plantflow.sources.releases import Releases
 from plantflow.sources.tables import conform
 
 
@@ -56,8 +57,7 @@ def passage_intake_job(spark: SparkSession, root: str) -> DataFrame:
     return load_passages(spark, source, target)
 
 
-def merge_orders(target: DataFrame, batch: DataFrame,
-                 keys: Sequence[str] = R.ORDER) -> DataFrame:
+def merge_orders(store: Releases, batch: DataFrame, table: str = "vehicle_orders", keys: Sequence[str] = R.ORDER) -> None:
     """Inserts new keys and replaces existing ones: a batch row replaces the
-    target row in full.  Merging the same batch again changes nothing."""
-    return sinks.upsert(target.dropDuplicates(list(keys)), batch.dropDuplicates(list(keys)), keys)
+    stored row in full.  Merging the same batch again changes nothing."""
+    sinks.merge(store, table, batch.dropDuplicates(list(keys)), keys)

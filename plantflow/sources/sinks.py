@@ -13,8 +13,11 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plantflow.sources.releases import PART, Releases, part_of, values
+
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written intermediate and output tables.
@@ -144,21 +147,26 @@ def serving_reload(df: DataFrame, target: str, batchsize: int = 10000, url: str
     df.write.mode("overwrite").option("maxRecordsPerFile", batchsize).parquet(target)
 
 
-def publish(df: DataFrame, snapshot: str, serving: str, after: Callable[[], None] | None = None,
+def publish(df: DataFrame, store: Releases, snapshot: str, serving: str, after: Callable[[], None] | None = None,
             batchsize: int = 10000, url: str | None = None,
             properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Write a snapshot, reload the serving copy from it, then call a hook.
+    """Stores a snapshot and its serving copy, then calls a hook.
 
-    The serving copy is loaded from the written snapshot, not recomputed, so the
-    two always agree.  ``after`` runs only once both writes have succeeded.
+    The serving copy is loaded from the written snapshot, not recomputed, and
+    readers see both change at once: if either can't be written, both stay as
+    they were.  It is a table of ``store`` in files of at most ``batchsize`` rows
+    or, with a JDBC ``url``, one of that database.  ``after`` runs last.
     """
-    spark = df.sparkSession
-    save_snapshot(df, snapshot)
-    snap = read_back(spark, snapshot)
-    serving_reload(snap, serving, batchsize=batchsize, url=url, properties=properties)
+    entries = store.stage(snapshot, df.withColumn(PART, F.lit("all")), ["all"])
+    written = store.staged(entries, df.schema)
+    if url is None:
+        entries += store.stage(serving, written.withColumn(PART, F.lit("all")), ["all"], maxRecordsPerFile=batchsize)
+    else:
+        jdbc_reload(written, url, serving, properties, batchsize=batchsize)
+    store.commit(entries)
     if after is not None:
         after()
-    return snap
+    return store.read(snapshot, df.schema)
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -173,13 +181,15 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(updates.select(*target.columns))
 
 
-def merge_into_path(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[str],
-                    out: str) -> DataFrame:
-    """Merge a batch into the Parquet table at ``target``, writing the new
-    version to ``out`` (Parquet cannot be rewritten in place while read)."""
-    merged = upsert(read_back(spark, target), updates, keys)
-    merged.write.mode("overwrite").parquet(out)
-    return read_back(spark, out)
+def merge(store: Releases, table: str, updates: DataFrame, keys: Sequence[str], parts: int = 64) -> None:
+    """Merges a batch into a table kept in ``parts`` by key.
+
+    Only parts that hold a key of the batch are read and written; a table keeps
+    the number of parts that it started with.
+    """
+    touched = values(updates.select(part_of(keys, parts).alias(PART)))
+    merged = upsert(store.read(table, updates.schema, touched), updates, keys)
+    store.publish({table: (merged.withColumn(PART, part_of(keys, parts)), touched)})
 
 
 def take_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:

@@ -28,9 +28,9 @@ def test_global_row_number_equals_one_window(spark):
     df = _times(spark)
     got = global_row_number(df, "ts", ["ts", "kanr", "rule"], out="n")
     want = df.withColumn("n", F.row_number().over(Window.orderBy("ts", "kanr", "rule")).cast("bigint"))
-    key = ["ts", "kanr", "rule"]
-    assert sorted(got.groupBy(*key).agg(F.collect_list("n")).collect()) == \
-        sorted(want.groupBy(*key).agg(F.collect_list("n")).collect())
+    # Equal rows may swap their numbers.
+    columns = ["ts", "kanr", "rule", "n"]
+    assert sorted(got.select(*columns).collect()) == sorted(want.select(*columns).collect())
 
 
 def test_global_dense_rank_equals_one_window(spark):

@@ -370,7 +370,8 @@ def refresh_result_fact(spark: SparkSession, table: str, start: _dt.date | None,
 
     ``sources`` gives the catalog name of each input table.  Only results are
     limited to the days; their vehicles' anchors count whenever they happened.
-    The table is created when it does not exist; other days stay as they are.
+    The table is created when it does not exist; other days stay as they are, and
+    a day whose results were withdrawn is emptied.
     """
     t = {name: scan_table(spark, source) for name, source in sources.items()}
     results = t["test_results"].where(F.col("capture_time") < F.lit(_dt.datetime.combine(end, _dt.time())
@@ -378,7 +379,9 @@ def refresh_result_fact(spark: SparkSession, table: str, start: _dt.date | None,
     if start is not None:
         results = results.where(F.col("capture_time") >= F.lit(_dt.datetime.combine(start, _dt.time())))
     fact = result_fact(results, t["test_measurements"], t["quality_texts"], t["passages"], t["plant_schedule"])
-    sinks.overwrite_partitions(fact, table, ["werk", "cal_date"])
+    days = F.col("cal_date") <= F.lit(end)
+    sinks.overwrite_partitions(fact, table, ["werk", "cal_date"],
+                               within=days if start is None else days & (F.col("cal_date") >= F.lit(start)))
 
 
 def result_fact_refresh_job(spark: SparkSession, root: str, start: _dt.date = _dt.date(2025, 1, 5),
@@ -396,4 +399,5 @@ def result_fact_refresh_job(spark: SparkSession, root: str, start: _dt.date = _d
     refresh_result_fact(spark, table, None, filled, names)
     for _ in range(2):
         refresh_result_fact(spark, table, start, end, names)
+    spark.sql(f"DROP TABLE {names['passages']}")
     return spark.table(table).select(*RESULT_FACT_COLUMNS)

@@ -30,6 +30,7 @@ from plantflow.operators import passages as P
 from plantflow.operators.ranking import first_rows, first_with_ties
 from plantflow.plans import facts
 from plantflow.sources import sinks
+from plantflow.sources.releases import PART, Releases
 from plantflow.sources.tables import Tables
 
 V = list(R.VEHICLE)
@@ -148,7 +149,7 @@ def gate_vp3_counted(passage_rows: DataFrame, result_rows: DataFrame,
     tests = result_rows.where(F.col("result_name") == R.VP3_COUNTED_TEST)
     latest = first_rows(tests, V, [F.col("capture_time").desc(),
                                    (F.col("result_value_id") == R.RESULT_FAIL).desc(),
-                                   "plant", "plant_date"])
+                                   F.col("plant").asc_nulls_last(), "plant_date"])
     failed = latest.where((F.col("result_value_id") == R.RESULT_FAIL) & F.col("plant").isin(*plants))
     failed = failed.join(_vehicles_at(passages, "Z700"), V, "left_semi")
     return totals.unionByName(_gate(failed, "VP3", "capture_time", 1, 0, 0))
@@ -342,18 +343,47 @@ def gate_zp7(passage_rows: DataFrame, evidence: DataFrame, since_day: _dt.date)
 # ---------------------------------------------------------------- ledger
 
 class GateInputs:
-    """The shared inputs of all gates, built once per run from the tables."""
+    """The shared inputs of all gates, built once per run from the tables.
 
-    def __init__(self, t: Tables, as_of: _dt.datetime = R.AS_OF):
+    With ``first`` and ``last`` they serve the plant days from the one to the
+    other: daily gates then read the passages, results and checks of those days
+    only, and gates that judge a whole history that of vehicles with results in
+    those days, since no other vehicle's verdict can fall on them.
+    """
+
+    def __init__(self, t: Tables, as_of: _dt.datetime = R.AS_OF, first: _dt.date | None = None,
+                 last: _dt.date | None = None):
         self.t = t
         self.as_of = as_of
-        self.passage_rows = P.passage_rows(t.passages, t.plant_schedule)
-        self.result_rows = facts.result_rows(t.test_results, t.test_measurements, t.quality_texts,
-                                             t.passages, t.plant_schedule)
-        self.verdict_rows = facts.verdict_rows(t.test_results, t.passages, t.plant_schedule)
-        self.check_rows = facts.check_rows(t.vehicle_checks, t.quality_texts, t.passages,
+        self.first, self.last = first, last
+        self.passages = self.recent(t.passages, "mdatumzeit")
+        results = self.recent(t.test_results, "capture_time")
+        histories = t.test_results
+        if first is not None:
+            histories = histories.join(results.select(*V).distinct(), V, "left_semi")
+        self.passage_rows = P.passage_rows(self.passages, t.plant_schedule)
+        self.result_rows = facts.result_rows(results, t.test_measurements, t.quality_texts, t.passages, t.plant_schedule)
+        self.verdict_rows = facts.verdict_rows(histories, t.passages, t.plant_schedule)
+        self.check_rows = facts.check_rows(self.recent(t.vehicle_checks, "capture_time"), t.quality_texts, t.passages,
                                            t.plant_schedule)
 
+    def recent(self, df: DataFrame, ts: str) -> DataFrame:
+        """The rows of the run's plant days; a plant day ends at most a day after its date."""
+        if self.first is None:
+            return df
+        start, end = (_dt.datetime.combine(d, _dt.time()) for d in (self.first, self.last + _dt.timedelta(days=2)))
+        return df.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+
+    def stored(self) -> GateInputs:
+        """The same inputs, written once and read back by every gate."""
+        spark = self.passages.sparkSession
+        place = sinks.fresh_location(spark, "gate_inputs")
+        for name in ("passage_rows", "verdict_rows"):
+            rows = getattr(self, name)
+            sinks.overwrite_table(rows, f"{place}/{name}")
+            setattr(self, name, sinks.read_back(spark, f"{place}/{name}", schema=rows.schema))
+        return self
+
     def evidence(self) -> DataFrame:
         since = self.as_of - _dt.timedelta(days=R.EVIDENCE_DAYS)
         t = self.t
@@ -376,7 +406,7 @@ def _united(g: GateInputs, more: list[DataFrame]) -> DataFrame:
         gate_vp_measured(g.result_rows),
         gate_vp3_counted(g.passage_rows, g.verdict_rows, g.t.passages),
         gate_filling(g.passage_rows, g.verdict_rows, g.t.passages),
-        gate_zp8(g.t.passages, g.t.plant_schedule),
+        gate_zp8(g.passages, g.t.plant_schedule),
         gate_zp5(g.passage_rows),
         gate_zp5a(g.passage_rows),
         gate_als(g.verdict_rows),
@@ -393,11 +423,12 @@ def _united(g: GateInputs, more: list[DataFrame]) -> DataFrame:
 
 
 def gate_ledger(g: GateInputs, bizdate: _dt.date = R.BIZDATE) -> DataFrame:
-    """Ledger rows of all gates from ``bizdate - 1`` to the reporting day,
-    with the slice on the plant clock and the vehicle's model series."""
-    rows = all_gates(g, bizdate).where(
-        (F.col("plant_date") >= F.lit(bizdate - _dt.timedelta(days=1)))
-        & (F.col("plant_date") <= F.lit(g.as_of.date())))
+    """Ledger rows of all gates for the plant days of ``g``, by default from
+    ``bizdate - 1`` to the reporting day, with the slice on the plant clock and
+    the vehicle's model series."""
+    first = g.first or bizdate - _dt.timedelta(days=1)
+    rows = _united(g, [gate_zp7(g.passage_rows, g.evidence(), first)]).where(
+        (F.col("plant_date") >= F.lit(first)) & (F.col("plant_date") <= F.lit(g.last or g.as_of.date())))
     rows = rows.withColumn("plant_time_slice", clock.plant_clock_slice("capture_time", "day_start"))
     order_of = (g.t.passages.where(F.col("knr1").isNotNull())
                 .groupBy(*V).agg(F.max("knr1").alias("knr1")))
@@ -409,11 +440,29 @@ def gate_ledger(g: GateInputs, bizdate: _dt.date = R.BIZDATE) -> DataFrame:
 
 
 def yield_rollup(ledger: DataFrame) -> DataFrame:
-    """Counters summed per plant, plant day, gate and slice, with the yield."""
-    agg = ledger.groupBy("plant", "plant_date", "checkpoint", "plant_time_slice").agg(
-        F.sum("bhg").alias("bhg"), F.sum("hg").alias("hg"), F.sum("zs").alias("zs"),
-        F.sum("torque_hg").alias("torque_hg"), F.sum("torque_zs").alias("torque_zs"))
-    return agg.withColumn("fpy", F.when(F.col("zs") != 0, F.col("hg") / F.col("zs")))
+    """Counters summed per plant, plant day, gate and slice.
+
+    A failure may be booked in another slice than the total it belongs to, so a
+    yield only makes sense over the sums of whole days.
+    """
+    return ledger.groupBy("plant", "plant_date", "checkpoint", "plant_time_slice").agg(
+        *[F.sum(c).alias(c) for c in ("bhg", "hg", "zs", "torque_bhg", "torque_hg", "torque_zs")])
+
+
+def refresh_ledger(store: Releases, t: Tables, first: _dt.date, last: _dt.date,
+                   as_of: _dt.datetime = R.AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Brings the stored ledger and its roll-up up to date for some plant days and returns both.
+
+    Both tables are kept by plant day and change together; other days are
+    neither read nor written.  After a late delivery, start at its first day.
+    """
+    ledger = gate_ledger(GateInputs(t, as_of, first, last).stored())
+    days = [str(first + _dt.timedelta(days=k)) for k in range((last - first).days + 1)]
+    entries = store.stage("gate_ledger", ledger.withColumn(PART, F.col("plant_date").cast("string")), days)
+    rollup = yield_rollup(store.staged(entries, ledger.schema))
+    entries += store.stage("yield_rollup", rollup.withColumn(PART, F.col("plant_date").cast("string")), days)
+    store.commit(entries)
+    return store.read("gate_ledger", ledger.schema), store.read("yield_rollup", rollup.schema)
 
 
 def first_pass_yield_checks(road_water: DataFrame) -> DataFrame:
@@ -460,17 +509,20 @@ def open_quality_evidence_job(spark: SparkSession, root: str) -> DataFrame:
     return GateInputs(Tables(spark, root)).evidence()
 
 
+def _ledger_run(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The scheduled run: rewrites the plant days from the one before the business date to the reporting day."""
+    store = Releases(spark, sinks.fresh_location(spark, "gate_ledger"))
+    return refresh_ledger(store, Tables(spark, root), R.BIZDATE - _dt.timedelta(days=1), R.AS_OF.date())
+
+
 def gate_ledger_job(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the ledger's plant-day partitions (others survive) and reads them back."""
-    ledger = gate_ledger(GateInputs(Tables(spark, root)))
-    target = sinks.fresh_location(spark, "gate_ledger")
-    sinks.overwrite_partitions(ledger, target, ["plant_date"])
-    return sinks.read_back(spark, target, schema=ledger.schema).select(*ledger.columns)
+    """Writes the ledger's recent plant days and reads them back."""
+    return _ledger_run(spark, root)[0]
 
 
 def yield_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     """Rolls the ledger up and truncate-reloads the serving copy in batches."""
-    rollup = yield_rollup(gate_ledger(GateInputs(Tables(spark, root))))
+    rollup = _ledger_run(spark, root)[1]
     target = sinks.fresh_location(spark, "yield_rollup")
     sinks.serving_reload(rollup, target, batchsize=10_000)
     return sinks.read_back(spark, target, schema=rollup.schema)

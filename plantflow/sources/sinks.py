@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,13 +63,17 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").format(fmt).saveAsTable(target)
 
 
-def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str], fmt: str = "parquet") -> None:
+def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str], fmt: str = "parquet",
+                         within: Column | None = None) -> None:
     """Replace only the partitions present in ``df``; all others survive.
 
     The ``dynamic`` overwrite mode holds for this write alone.  Rerunning the same write leaves the table as it
-    was.  A partition whose new result is empty is not cleared.
+    was.  Partitions of a catalog table that fulfil ``within`` are emptied if ``df`` has no rows for them.
     """
     by = list(by)
+    found = Observation()
+    if within is not None:
+        df = df.observe(found, F.collect_set(F.struct(*by)).alias("partitions"))
     # Rebalance on the partition columns: each task writes few folders, and
     # adaptive execution splits a hot partition (a busy site-day) into several
     # files instead of one oversized task.
@@ -88,10 +92,28 @@ def overwrite_partitions(df: DataFrame, target: str, by: Sequence[str], fmt: str
             ordered.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
         finally:
             spark.conf.set(setting, before)
+        if within is not None:
+            _empty_partitions(spark, target, by, within, {tuple(p) for p in found.get["partitions"]})
     else:
         ordered.write.mode("overwrite").partitionBy(*by).format(fmt).saveAsTable(target)
 
 
+def _empty_partitions(spark: SparkSession, table: str, by: list[str], within: Column, but: set[tuple]) -> None:
+    """Empties the partitions that fulfil ``within``, except some."""
+    rows = spark.table(table)
+    for partition in rows.where(within).select(*by).distinct().collect():
+        if tuple(partition) not in but:
+            which = ", ".join(f"`{c}` = {_literal(partition[c])}" for c in by)
+            nothing = spark.createDataFrame([], rows.drop(*by).schema)
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({which}) SELECT * FROM {{nothing}}", nothing=nothing)
+
+
+def _literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def save_snapshot(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     """Replace schema and rows of a snapshot table."""
     if _is_path(target):

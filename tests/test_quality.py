@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import statistics
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -78,6 +79,25 @@ def test_refreshed_days_equal_the_fact(spark, small_dir):
     assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
 
 
+def test_withdrawn_days_are_emptied(spark, small_dir):
+    t = Tables(spark, small_dir)
+    names = ("test_results", "test_measurements", "quality_texts", "passages", "plant_schedule")
+    sources, target = {n: f"{n}_withdrawn" for n in names}, f"results_{uuid.uuid4().hex[:8]}"
+    for name, view in sources.items():
+        getattr(t, name).createOrReplaceTempView(view)
+    facts.refresh_result_fact(spark, target, None, dt.date(2025, 1, 20), sources)
+    full = spark.table(target).collect()
+    assert ("78", dt.date(2025, 1, 10)) in {(r.werk, r.cal_date) for r in full}
+    # Made up for the test: all results from the tenth on and one earlier day of another site are withdrawn.
+    left = t.test_results.where("NOT (werk = '78' AND capture_time >= '2025-01-10')").where("NOT (werk = 'CS' AND capture_time < '2025-01-06')")
+    left.createOrReplaceTempView(sources["test_results"])
+    facts.refresh_result_fact(spark, target, dt.date(2025, 1, 10), dt.date(2025, 1, 12), sources)
+    found = spark.table(target).collect()
+    days = [dt.date(2025, 1, d) for d in (10, 11, 12)]
+    assert sorted(found, key=repr) == sorted((r for r in full if not (r.werk == "78" and r.cal_date in days)), key=repr)
+    spark.sql(f"DROP TABLE {target}")
+
+
 def test_transfer_rules(spark):
     def rule(code, pr, target, start, end):
         return {"werk": "78", "source_plant": "PFM", "target_plant": target, "code": code, "checkpoint": "Z900", "pr": pr,

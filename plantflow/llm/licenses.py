@@ -9,8 +9,9 @@ exception that softens the licence.
 ``score`` is the strictest obligation found, from 0 (no terms) to 1.
 
 Defined results: a null text is empty and has no words, labels or score; a tag
-without a readable expression adds nothing; a broken expression counts as far
-as it can be read.
+without a known licence adds nothing; an expression counts up to the first word
+that doesn't belong in it; repeated rows are scanned alike, texts of any length in
+full; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,17 +33,23 @@ PHRASES = {
 }
 NOTICES = {
     "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "bsd license": "bsd",
+    "isc license": "isc",
+    "boost software license": "bsl",
+    "creative commons zero": "cc0",
     "creative commons attribution": "cc-by",
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
-#: How much each family asks of those who reuse a text.
-OBLIGATION = {"mit": 0.1, "bsd": 0.1, "apache": 0.2, "cc-by": 0.3, "mpl": 0.5, "lgpl": 0.6, "gpl": 0.8,
+#: How much each family of licences asks of those who reuse a text.
+OBLIGATION = {"cc0": 0.0, "unlicense": 0.0, "mit": 0.1, "bsd": 0.1, "isc": 0.1, "zlib": 0.1, "bsl": 0.1, "apache": 0.2,
+              "cc-by": 0.3, "epl": 0.5, "mpl": 0.5, "lgpl": 0.6, "gpl": 0.8, "agpl": 0.9, "licenseref": 0.9,
               "all-rights-reserved": 1.0}
-UNKNOWN = 0.9
 EXCEPTION = 0.5
 BINDS = {"or": 1, "and": 2, "with": 3}
 SEPARATORS = bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80))
@@ -52,11 +59,16 @@ SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word lo
           "base_labels string, labels string, score double")
 
 
-def family(identifier: str) -> str:
-    """The label of a licence identifier such as ``gpl-2.0-only``."""
+def family(identifier: str) -> str | None:
+    """The label of a licence identifier such as ``gpl-2.0-only``; None if it names no known licence.
+
+    After the family come words and a version, which some licences lack;
+    ``licenseref-`` starts a name of the author's own.
+    """
     name = identifier.lower().rstrip("+")
-    return next((f for f in ("cc-by", "lgpl", "gpl", "apache", "mit", "bsd", "mpl")
-                 if name == f or name.startswith(f + "-")), name)
+    if name.startswith("licenseref-"):
+        return "licenseref"
+    return next((f for f in OBLIGATION if name == f or re.fullmatch(re.escape(f) + r"-([a-z]+-)*\d[\w.-]*", name)), None)
 
 
 def evaluate(expression: str) -> tuple[float, set[str]]:
@@ -76,9 +88,12 @@ def evaluate(expression: str) -> tuple[float, set[str]]:
     for token in re.findall(r"[\w.+-]+|[()]|\S", expression.lower()):
         if operand_next and token == "(":
             waiting.append(token)
-        elif operand_next and token not in BINDS and re.match(r"\w", token):
+        elif operand_next and waiting[-1:] == ["with"] and re.match(r"\w", token):
+            values.append((0.0, set()))
+            operand_next = False
+        elif operand_next and family(token):
             label = family(token)
-            values.append((OBLIGATION.get(label, UNKNOWN), {label}))
+            values.append((OBLIGATION[label], {label}))
             operand_next = False
         elif not operand_next and token in BINDS:
             while waiting and waiting[-1] != "(" and BINDS[waiting[-1]] >= BINDS[token]:

@@ -3,20 +3,23 @@
 Rules judge the pages they fit.  For all other pages the host decides: trust
 starts at hosts with allowed pages and follows links (personalised PageRank);
 distrust starts at hosts with blocked pages and follows the links backwards,
-because who links to a bad host is suspect.  Scores are measured in what an
-average seed host starts with.  A host is blocked when its distrust outweighs
-its trust and reaches a third of what a blocked host has by itself; being a
-distant neighbour of one is not enough.  Host edges are the absolute links in the pages' HTML and
-the tie between a subdomain and its parent domain.
+because who links to a bad host is suspect.  A host starts with the share of its
+pages that the rules allow or block.  It is blocked when its distrust outweighs
+its trust and reaches a third of what a wholly blocked host has by itself; being
+a distant neighbour of one is not enough.  Host edges are the absolute links in
+the pages' HTML and the tie between a host and the last two labels of its name.
 
 Defined results: a null URL or one without ``://`` has an empty host and path,
 fits no rule and is allowed, as is a host that neither trust nor distrust
 reaches; of equally long rules the blocking one wins; repeated rows are judged
-alike; an empty table gives an empty result.
+alike; URLs, names and pages of any length are read in full; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +38,18 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
             F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1))
 
 
-def _domains(host: str, least: int) -> Column:
-    """The host and its parent domains that have at least ``least`` labels."""
-    labels = F.split(host, r"\.")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(labels) - least + 1, F.lit(1)))
-    return F.transform(starts, lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+def _domain(labels: Column, count: Column | int) -> Column:
+    """The last ``count`` labels of a name."""
+    count = F.least(F.lit(count) if isinstance(count, int) else count, F.size(labels))
+    return F.array_join(F.slice(labels, -count, count), ".")
 
 
 def fitting_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Every host with the rules (host, path, verdict) for it and its parent domains."""
-    found = (hosts.select("host", F.explode(_domains("host", 1)).alias("domain"))
+    longest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
+    domains = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(max(longest, 1))),
+                                           lambda k: _domain(F.split("host", r"\."), k)))
+    found = (hosts.select("host", F.explode(domains).alias("domain"))
              .join(rules.select(F.col("host").alias("domain"), F.col("path").alias("start"), "verdict"), "domain")
              .groupBy("host").agg(F.collect_set(F.struct(
                  (F.length("domain") + F.length("start")).alias("size"), "verdict", "domain", "start")).alias("rules")))
@@ -57,21 +62,22 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     links = (pages.select(source.alias("source"), F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
                           .alias("target"))
              .select("source", F.translate("target", UPPER, LOWER).alias("target")))
-    chain = hosts.select(_domains("host", 2).alias("d"))
-    ties = (chain.select(F.explode(F.arrays_zip(F.col("d"), F.slice("d", 2, 1 << 20))).alias("e"))
-            .select(F.col("e.d").alias("source"), F.col("e")["1"].alias("target")).where("target IS NOT NULL")
-            .distinct())
+    ties = hosts.select(F.col("host").alias("source"), _domain(F.split("host", r"\."), 2).alias("target"))
+    ties = ties.where("source <> target").distinct()
     ties = ties.unionByName(ties.select(F.col("target").alias("source"), F.col("source").alias("target")))
     return (links.unionByName(ties).where("source <> target AND source <> '' AND target <> ''")
             .groupBy("source", "target").agg(F.count("*").alias("weight")))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
-    """Trust and distrust (kind, host, score) after ``rounds`` of propagation.
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, moving: float = 1e-3) -> DataFrame:
+    """Trust and distrust (kind, host, score) once they have settled.
 
     ``seeds`` holds (kind, host, score) with kinds ``trust`` and ``distrust``;
-    both spread in the same joins, distrust over reversed edges.
+    both spread in the same joins, distrust over reversed edges.  A round passes
+    on ``damping`` of what the one before it moved, which tells how many leave
+    less than the share ``moving`` of the seeds in motion.
     """
+    rounds = math.ceil(math.log(moving) / math.log(damping))
     ways = (edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "weight")
             .unionByName(edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
                                       F.col("source").alias("target"), "weight")))
@@ -104,10 +110,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5, dampi
              .select("page_id", "host", "path", F.concat("fit.domain", F.lit(""), "fit.start").alias("rule"),
                      F.col("fit.verdict").alias("ruling")))
     votes = ruled.where("ruling IS NOT NULL").groupBy("ruling", "host").agg(F.count("*").alias("pages"))
-    totals = votes.groupBy("ruling").agg((F.sum("pages") / F.count("*")).alias("average"))
-    seeds = votes.join(totals, "ruling").select(
+    totals = ruled.groupBy("host").agg(F.count("*").alias("all"))
+    seeds = votes.join(totals, "host").select(
         F.when(F.col("ruling") == "allow", "trust").otherwise("distrust").alias("kind"), "host",
-        (F.col("pages") / F.col("average")).alias("score"))
+        (F.col("pages") / F.col("all")).alias("score"))
     scores = (spread(host_edges(pages, hosts.select("host")), seeds, damping=damping).groupBy("host")
               .agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
                      for k in ("trust", "distrust")]))

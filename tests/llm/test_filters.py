@@ -43,6 +43,52 @@ def test_distrust_follows_links_backwards(spark):
     assert verdicts[4] == "allow" and verdicts[5] == "allow" and verdicts[6] == "allow"
 
 
+def page_rank(edges, seeds, damping=0.85):
+    """Scores by repeated spreading over weighted edges, until nothing moves."""
+    out = Counter()
+    for (source, _), weight in edges.items():
+        out[source] += weight
+    scores = dict(seeds)
+    for _ in range(300):
+        moved = {host: (1 - damping) * score for host, score in seeds.items()}
+        for (source, target), weight in edges.items():
+            moved[target] = moved.get(target, 0) + damping * scores.get(source, 0) * weight / out[source]
+        scores = moved
+    return scores
+
+
+def test_scores_match_brute_force(spark):
+    pick = random.Random(5)
+    hosts = [f"h{k}" for k in range(30)]
+    edges = Counter((pick.choice(hosts), pick.choice(hosts[:20])) for _ in range(90))
+    edges = {(a, b): n for (a, b), n in edges.items() if a != b}
+    seeds = {("trust", "h1"): 1.0, ("trust", "h2"): 0.5, ("distrust", "h3"): 1.0, ("distrust", "h2"): 0.5}
+    found = url_trust.spread(spark.createDataFrame([(*e, n) for e, n in edges.items()], "source string, target string, weight long"),
+                             spark.createDataFrame([(*k, v) for k, v in seeds.items()], "kind string, host string, score double"))
+    found = {(r.kind, r.host): r.score for r in found.collect()}
+    for kind, ways in (("trust", edges), ("distrust", {(b, a): n for (a, b), n in edges.items()})):
+        wanted = page_rank(ways, {h: v for (k, h), v in seeds.items() if k == kind})
+        assert {h for k, h in found if k == kind} == {h for h, score in wanted.items() if score}
+        assert all(found[kind, h] == pytest.approx(score, abs=5e-3) for h, score in wanted.items() if score)
+
+
+def test_distrust_fades_with_distance(spark):
+    """Each host links to the one before it; the first is blocked."""
+    pages = [(0, "http://example.com/de/", None)]
+    pages += [(k, f"http://h{k}/", f'<a href="http://{"example.com" if k == 1 else f"h{k - 1}"}/x">x</a>') for k in range(1, 15)]
+    found = {r.page_id: r for r in judged(spark, pages)}
+    distrust = [found[k].distrust for k in range(15)]
+    assert distrust == sorted(distrust, reverse=True)
+    verdicts = [found[k].verdict for k in range(15)]
+    assert verdicts == sorted(verdicts, reverse=True) and verdicts[1] == "block" and verdicts[-1] == "allow"
+
+
+def test_names_with_many_labels(spark):
+    long = "a." * 20000 + "example.net"
+    found = {r.page_id: (r.rule, r.verdict) for r in judged(spark, [(1, f"http://{long}/en/", None), (2, "http://" + "a." * 20000, None)])}
+    assert found == {1: ("example.net/en/", "allow"), 2: (None, "allow")}
+
+
 def test_empty_pages(spark):
     assert judged(spark, []) == []
 
@@ -80,7 +126,9 @@ def test_language_without_labels_or_rows(spark):
     ("MIT OR GPL-2.0-only", {"mit", "gpl"}, 0.1),
     ("MIT AND GPL-2.0+", {"mit", "gpl"}, 0.8),
     ("MIT OR Apache-2.0 AND GPL-3.0", {"mit", "apache", "gpl"}, 0.1),
-    ("(MIT OR Apache-2.0) AND GPL-3.0 and so on", {"mit", "apache", "gpl", "so"}, 0.9),
+    ("(MIT OR Apache-2.0) AND GPL-3.0 and so on", {"mit", "apache", "gpl"}, 0.8), ("MIT and see the file", {"mit"}, 0.1),
+    ("see LICENSE", set(), 0.0), ("mit-wirkung", set(), 0.0), ("BSD-3-Clause OR CC-BY-SA-4.0", {"bsd", "cc-by"}, 0.1),
+    ("LicenseRef-ours", {"licenseref"}, 0.9), ("GPL-2.0 WITH", {"gpl"}, 0.8),
     ("GPL-2.0 WITH Classpath-exception-2.0", {"gpl"}, 0.4),
     ("(MIT", {"mit"}, 0.1), ("or", set(), 0.0), ("", set(), 0.0), ("MIT OR", {"mit"}, 0.1)])
 def test_licence_expressions(expression, labels, value):

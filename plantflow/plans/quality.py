@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow import rules as R
 from plantflow.operators import passages as P
-from plantflow.plans import facts, gates
+from plantflow.plans import facts, gates, wip
 from plantflow.sources import sinks
 from plantflow.sources.tables import Tables
 
@@ -44,31 +44,55 @@ def direct_run_rate(finished: DataFrame, gate_rows: DataFrame) -> DataFrame:
     return days.withColumn("direct_rate", F.col("direct") / F.col("vehicles"))
 
 
+def same_characteristic(prefix: str) -> Column:
+    """Whether a row's characteristic is the one in the columns with a prefix, a missing unit being one of its own."""
+    same = F.lit(True)
+    for c in CHARACTERISTIC:
+        same = same & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
+    return same
+
+
+def readings_of(measurements: DataFrame) -> DataFrame:
+    """Distinct measurements whose value is a plain number, as ``reading``."""
+    number = F.trim("value")
+    return measurements.distinct().where(number.rlike(NUMBER)).select(
+        *V, *CHARACTERISTIC[1:], "capture_time", F.to_date("capture_time").alias("cal_date"),
+        number.cast("double").alias("reading"))
+
+
 def measurement_control_chart(measurements: DataFrame, since: _dt.date = LEARNED_BEFORE) -> DataFrame:
     """Daily means and readings outside the limits learned from earlier readings.
 
     Values that are not plain numbers are no readings.  A measurement without a
     unit is a characteristic of its own.
     """
-    number = F.trim("value")
-    day = F.to_date("capture_time")
-    readings = (measurements.distinct().where(number.rlike(NUMBER))
-                .select(*CHARACTERISTIC, day.alias("cal_date"), number.cast("double").alias("reading")))
+    readings = readings_of(measurements)
     past = readings.where(F.col("cal_date") < F.lit(since)).groupBy(*CHARACTERISTIC).agg(
         F.count("*").alias("n"), F.avg("reading").alias("centre"), F.stddev_samp("reading").alias("spread"))
     past = past.where("n > 1").select(*[F.col(c).alias(f"_{c}") for c in CHARACTERISTIC], "centre",
                                       (F.col("centre") - SIGMAS * F.col("spread")).alias("lower"),
                                       (F.col("centre") + SIGMAS * F.col("spread")).alias("upper"))
-    same = F.lit(True)
-    for c in CHARACTERISTIC:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
     out = (F.col("reading") < F.col("lower") - EPSILON) | (F.col("reading") > F.col("upper") + EPSILON)
-    recent = readings.where(F.col("cal_date") >= F.lit(since)).join(past, same, "left")
+    recent = readings.where(F.col("cal_date") >= F.lit(since)).join(past, same_characteristic("_"), "left")
     return recent.groupBy(*CHARACTERISTIC, "cal_date").agg(
         F.count("*").alias("readings"), F.avg("reading").alias("day_mean"), F.first("centre").alias("centre"),
         F.first("lower").alias("lower"), F.first("upper").alias("upper"), F.sum(out.cast("bigint")).alias("outside"))
 
 
+def retest_before_shipping(measurements: DataFrame, in_progress: DataFrame) -> DataFrame:
+    """Vehicles in progress whose latest reading of a characteristic fell on a day
+    when some readings of it were out of limits.
+
+    A later reading on a better day clears the vehicle for that characteristic.
+    """
+    suspect = measurement_control_chart(measurements).where("outside > 0").select(
+        *[F.col(c).alias(f"_{c}") for c in (*CHARACTERISTIC, "cal_date")], "readings", "outside")
+    latest = (readings_of(measurements).join(in_progress.select(*V).distinct(), V, "left_semi")
+              .groupBy(*V, *CHARACTERISTIC[1:]).agg(F.max("capture_time").alias("last_reading")))
+    same_day = same_characteristic("_") & (F.to_date("last_reading") == F.col("_cal_date"))
+    return latest.join(suspect, same_day).select(*V, *CHARACTERISTIC[1:], "last_reading", "readings", "outside")
+
+
 def option_failure_lift(orders: DataFrame, results: DataFrame) -> DataFrame:
     """Failure rate of each test with and without each vehicle option."""
     codes = F.explode(F.split("pnrstring", " "))
@@ -130,6 +154,11 @@ def measurement_control_chart_job(spark: SparkSession, root: str) -> DataFrame:
     return measurement_control_chart(Tables(spark, root).test_measurements)
 
 
+def retest_before_shipping_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return retest_before_shipping(t.test_measurements, wip.wip_buffer(t.passages, t.vehicle_orders, t.plant_schedule))
+
+
 def option_failure_lift_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return option_failure_lift(t.vehicle_orders, t.test_results)

@@ -26,6 +26,18 @@ def event_instant(ts: str) -> Column:
     return F.timestamp_micros(epoch_micros(ts))
 
 
+def with_event_time(df: DataFrame, ts: str, lateness: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Adds the event time ``_ev`` of a stream, and its watermark.
+
+    A row dated ahead would move the watermark and make all others late, so those
+    from more than a day after ``as_of`` (by default, the clock) are left to the
+    intake's quarantine and to batch runs.
+    """
+    now = F.localtimestamp() if as_of is None else F.lit(as_of)
+    return (df.where(F.col(ts) <= now + F.expr("INTERVAL 1 DAY")).withColumn("_ev", event_instant(ts))
+            .withWatermark("_ev", lateness))
+
+
 def wall_clock(instant: Column) -> Column:
     """The wall-clock timestamp of an instant made by ``event_instant``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(EPOCH_NTZ))

@@ -14,13 +14,16 @@ site's traffic is never one window partition.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantflow import rules as R
 from plantflow import schemas
 from plantflow.operators.ranking import previous_row
 from plantflow.sources import sinks
-from plantflow.streaming.common import event_instant, read_stream, wall_clock, watermark_ms
+from plantflow.streaming.common import read_stream, wall_clock, watermark_ms, with_event_time
 
 KEYS = ["werk", "status0"]
 GAP_MINUTES = 30
@@ -61,12 +64,11 @@ def line_stop_sessions(passages: DataFrame) -> DataFrame:
 
 
 def session_stream(passages: DataFrame, gap_minutes: int = GAP_MINUTES,
-                   lateness: str = LATENESS) -> DataFrame:
+                   lateness: str = LATENESS, as_of: _dt.datetime | None = None) -> DataFrame:
     """Closed sessions of a streaming passage DataFrame."""
     # A gap of exactly the limit still continues the session, so the window
     # gap is the limit plus one microsecond.
-    df = passages.where(F.col("mdatumzeit").isNotNull()) \
-        .withColumn("_ev", event_instant("mdatumzeit")).withWatermark("_ev", lateness)
+    df = with_event_time(passages.where(F.col("mdatumzeit").isNotNull()), "mdatumzeit", lateness, as_of)
     gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
     agg = df.groupBy(*KEYS, F.session_window("_ev", gap)).agg(
         F.min("_ev").alias("_a"), F.max("_ev").alias("_b"), F.count(F.lit(1)).alias("passages"))
@@ -74,11 +76,14 @@ def session_stream(passages: DataFrame, gap_minutes: int = GAP_MINUTES,
                       wall_clock(F.col("_b")).alias("session_end"), "passages")
 
 
-def run_session_stream(spark: SparkSession, root: str, sink: str, checkpoint: str) -> int | None:
+def run_session_stream(spark: SparkSession, root: str, sink: str, checkpoint: str,
+                       as_of: _dt.datetime | None = None) -> int | None:
     """Appends closed sessions from a bounded replay of the passages below ``root``; returns
     the final watermark (epoch ms)."""
+    # A busy checkpoint's rows become sessions where they are read, before they meet.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     stream = read_stream(spark, root, "passages", schemas.PASSAGES)
-    query = (session_stream(stream).writeStream.outputMode("append").format("parquet")
+    query = (session_stream(stream, as_of=as_of).writeStream.outputMode("append").format("parquet")
              .option("path", sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -104,7 +109,7 @@ def line_stop_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     sessions and returns all sessions with their gaps."""
     base = sinks.fresh_location(spark, "line_stop_sessions")
     source = f"{root.rstrip('/')}/passages.parquet"
-    run_session_stream(spark, root, f"{base}/closed", f"{base}/checkpoint")
+    run_session_stream(spark, root, f"{base}/closed", f"{base}/checkpoint", as_of=R.AS_OF)
     flush_open_sessions(spark, source, f"{base}/closed", f"{base}/open")
     closed = spark.read.schema(_SCHEMA).parquet(f"{base}/closed")
     return with_gaps(closed.unionByName(spark.read.schema(_SCHEMA).parquet(f"{base}/open")))

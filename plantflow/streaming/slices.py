@@ -15,14 +15,17 @@ live stream never calls it.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantflow import rules as R
 from plantflow import schemas
 from plantflow.functions import clock
 from plantflow.operators import passages as P
 from plantflow.sources import sinks
-from plantflow.streaming.common import event_instant, read_stream, wall_clock, watermark_ms
+from plantflow.streaming.common import event_instant, read_stream, wall_clock, watermark_ms, with_event_time
 
 LATENESS = "12 days"
 SLICE = "2 minutes"
@@ -41,25 +44,27 @@ def _labelled(windowed: DataFrame) -> DataFrame:
                            clock.time_slice(start).alias("time_slice"), "passages")
 
 
-def slice_counts(passages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def slice_counts(passages: DataFrame, lateness: str = LATENESS, as_of: _dt.datetime | None = None) -> DataFrame:
     """Window counts over a (streaming or batch) passage DataFrame."""
-    df = countable(passages).withColumn("_ev", event_instant("mdatumzeit"))
+    df = countable(passages)
     if passages.isStreaming:
-        df = df.withWatermark("_ev", lateness)
+        df = with_event_time(df, "mdatumzeit", lateness, as_of)
+    else:
+        df = df.withColumn("_ev", event_instant("mdatumzeit"))
     counts = df.groupBy("plant", "status0", F.window("_ev", SLICE)).agg(
         F.count(F.lit(1)).alias("passages"))
     return _labelled(counts)
 
 
 def run_slice_stream(spark: SparkSession, root: str, sink: str, checkpoint: str,
-                     bounded: bool = True) -> int | None:
+                     bounded: bool = True, as_of: _dt.datetime | None = None) -> int | None:
     """Streams the passages below ``root`` into ``sink`` (Parquet, append).
 
     With ``bounded`` the stream processes what is there and stops; the final
     watermark (epoch ms) is returned.
     """
     stream = read_stream(spark, root, "passages", schemas.PASSAGES)
-    writer = (slice_counts(stream).writeStream.outputMode("append").format("parquet")
+    writer = (slice_counts(stream, as_of=as_of).writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if bounded else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -99,7 +104,7 @@ def passage_slice_stream_job(spark: SparkSession, root: str) -> DataFrame:
     and returns all windows."""
     base = sinks.fresh_location(spark, "passage_slice_stream")
     source = f"{root.rstrip('/')}/passages.parquet"
-    run_slice_stream(spark, root, f"{base}/closed", f"{base}/checkpoint")
+    run_slice_stream(spark, root, f"{base}/closed", f"{base}/checkpoint", as_of=R.AS_OF)
     flush_open_windows(spark, source, f"{base}/closed", f"{base}/open")
     closed = spark.read.schema(_SCHEMA).parquet(f"{base}/closed")
     return closed.unionByName(spark.read.schema(_SCHEMA).parquet(f"{base}/open")).select(*COLUMNS)

@@ -7,9 +7,16 @@ for any k; so a document can only have partners if k shingles of its prefix
 occur elsewhere.  Documents whose prefix looks costly, because its shingles are
 estimated to be frequent, get a longer prefix and must share more.
 
-Only documents that pass are compared.  Those connected by shared prefix
-shingles form a candidate cluster, which one task verifies exactly; a large
-cluster is cut into blocks and its pairs of blocks are verified apart.  Copies
+Similar sets also have similar sizes.  Sizes are divided into bands so wide that
+partners lie in the same band or in neighbouring ones, and shared shingles count
+only between such bands.  Long and short texts that quote the same passage so
+never meet.
+
+Only documents that pass are compared.  Those of two neighbouring bands that are
+connected by shared prefix shingles form a candidate cluster, which one task
+verifies exactly: again only pairs that share enough of their prefixes have their
+whole sets compared.  A large cluster is cut into blocks and its pairs of blocks
+are verified apart.  Copies
 with equal sets are represented by one of them throughout.  A task compares every
 pair that can be similar and reports how many links each document has and which
 documents belong together, not the pairs themselves.
@@ -22,13 +29,14 @@ repeated rows are copies of each other; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.llm.components import components
@@ -144,43 +152,60 @@ def _post(counts, percent: int, size: int):
     return post
 
 
-def _count(condition) -> F.Column:
+def _count(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 
 
+def band(n: Column, percent: int) -> Column:
+    """The band of a set's size; similar sets are at most one band apart."""
+    # The small addition keeps rounding from moving partners two bands apart.
+    return F.floor(F.log(n.cast("double")) / (math.log(100 / percent) + 1e-6)).cast("int")
+
+
 def candidates(posts: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, shingle) of the documents that can have a partner, with the prefix
-    shingles they share."""
+    """(doc_id, n, top, upper, shingle) of the documents that can have a partner, with
+    the prefix shingles they share.
+
+    A document appears among the sets of its own band and the one below (``upper``)
+    and among those of its own band and the one above.
+    """
     shared = posts.groupBy("shingle").agg(
         _count(F.col("usual")).alias("near"), _count(F.col("usual") & ~F.col("costly")).alias("plain"),
         _count(F.col("costly")).alias("long")).where("near > 1 OR long > 1")
     shared = stored(shared, "shared_shingles")
     live = (with_membership(posts, ["shingle"], key_bitmap(shared, ["shingle"]), "_shared").where("_shared")
-            .drop("_shared").join(shared, "shingle"))
+            .drop("_shared").join(shared.select("shingle"), "shingle")
+            .withColumn("upper", F.explode(F.array(F.lit(True), F.lit(False))))
+            .withColumn("top", band(F.col("n"), percent) + F.when(F.col("upper"), 0).otherwise(1)))
     live = stored(live, "shared_postings")
+    # Two documents of the lower band meet where that band is the upper one.
+    hubs = live.groupBy("shingle", "top").agg(
+        _count(F.col("usual")).alias("near"), _count(F.col("usual") & ~F.col("costly")).alias("plain"),
+        _count(F.col("costly")).alias("long"), F.max("upper").alias("met")).where("met AND (near > 1 OR long > 1)")
+    live = stored(live.join(hubs.drop("met"), ["shingle", "top"]), "met_postings")
 
     def enough(share: float) -> F.Column:
         smallest = F.floor((F.col("n") * percent + 99) / 100)
         return 1 + F.floor(smallest * F.lit(share))
 
     usual = F.col("usual") & (F.col("near") > 1)
-    able = (live.groupBy("doc_id", "n", "costly")
+    able = (live.groupBy("doc_id", "n", "costly", "top")
             .agg(_count(usual).alias("near"), _count(usual & (F.col("plain") > 0)).alias("plain"),
                  _count(F.col("long") > 1).alias("long"))
             .where((F.col("near") >= enough(USUAL))
                    & (~F.col("costly") | (F.col("long") >= enough(COSTLY)) | (F.col("plain") >= enough(USUAL))))
-            .select("doc_id", "n"))
-    return live.select("doc_id", "shingle").join(able, "doc_id")
+            .select("doc_id", "top"))
+    return live.select("doc_id", "n", "top", "upper", "shingle").join(able, ["doc_id", "top"])
 
 
-def linked(sets: list[np.ndarray], copies: np.ndarray, blocks: np.ndarray, pair: tuple[int, int],
-           percent: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+def linked(sets: list[np.ndarray], copies: np.ndarray, upper: np.ndarray, blocks: np.ndarray,
+           pair: tuple[int, int], percent: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """How many documents each set is linked to, and pairs of positions that connect
     all linked sets.
 
-    Compares exactly those pairs that share a shingle of their prefixes; a set
-    counts as often as it has ``copies``.  With two blocks only pairs across them
-    are compared.
+    Compares exactly those pairs that share enough shingles of their prefixes and of
+    which one is of the ``upper`` band; a set counts as often as it has ``copies``.
+    With two blocks only pairs across them are compared.
     """
     flat = np.concatenate(sets)
     sizes = np.array([len(s) for s in sets])
@@ -189,15 +214,18 @@ def linked(sets: list[np.ndarray], copies: np.ndarray, blocks: np.ndarray, pair:
     rows = [token[e - n:e] for e, n in zip(ends, sizes)]
     group = np.arange(len(sets))
     links = np.zeros(len(sets), np.int64)
+    enough = 1 + (sizes * USUAL).astype(np.int64)
     postings: dict[int, list[int]] = {}
     marked = np.zeros(len(count), dtype=bool)
     joined = []
     for k in np.argsort(sizes, kind="stable"):
         row = rows[k]
-        head = row[np.lexsort((row, count[row]))][:sizes[k] - needed(sizes[k], percent) + 1].tolist()
-        near = [postings[t] for t in head if t in postings]
+        head = row[np.lexsort((row, count[row]))][:sizes[k] - needed(sizes[k], percent) + enough[k]].tolist()
+        near = [postings[t] for t in head if t in postings] if upper[k] else []
         if near:
-            others = np.unique(np.concatenate([np.array(n) for n in near]))
+            # Smaller sets come first, so a partner has the shorter prefix and sets the number.
+            shared = np.bincount(np.concatenate([np.array(n) for n in near]), minlength=len(sets))
+            others = np.flatnonzero(shared >= enough)
             fits = sizes[others] >= needed(sizes[k], percent)
             if pair[0] != pair[1]:
                 fits &= blocks[others] != blocks[k]
@@ -225,8 +253,8 @@ def linked(sets: list[np.ndarray], copies: np.ndarray, blocks: np.ndarray, pair:
 def _verify(size: int, percent: int):
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         pair = (int(rows.left.iloc[0]), int(rows.right.iloc[0]))
-        links, joined = linked([shingles(t, size) for t in rows.text], rows.copies.to_numpy(), rows.part.to_numpy(),
-                               pair, percent)
+        links, joined = linked([shingles(t, size) for t in rows.text], rows.copies.to_numpy(),
+                               rows.upper.to_numpy(), rows.part.to_numpy(), pair, percent)
         ids, some = rows.doc_id.to_numpy(), np.flatnonzero(links)
         if len(ids) > SLICE:
             give_back_memory()
@@ -263,20 +291,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     posts = stored(single.mapInArrow(tidy(_post(spark.sparkContext.broadcast(counts), percent, size)),
                                      "doc_id long, n long, costly boolean, shingle long, usual boolean"), "postings")
     found = stored(candidates(posts, percent), "candidates")
-    roots = found.groupBy("shingle").agg(F.min("doc_id").alias("root"))
-    clusters = components(found.join(roots, "shingle").select("doc_id", "root").distinct())
-    members = clusters.join(found.select("doc_id", "n").distinct(), F.col("node") == F.col("doc_id"))
+    # Nodes are documents within a pair of bands.  Should two share a hash, their clusters are only compared together.
+    found = found.withColumn("node", F.xxhash64("doc_id", "top"))
+    roots = found.groupBy("shingle", "top").agg(F.min("node").alias("root"))
+    clusters = components(found.join(roots, ["shingle", "top"]).select("node", "root").distinct())
+    members = clusters.join(found.select("node", "doc_id", "n", "top", "upper").distinct(), "node")
     members = members.join(sets.where("doc_id = first").select("doc_id", "copies").dropDuplicates(["doc_id"]), "doc_id")
-    parts = members.groupBy("component").agg(F.ceil(F.sum("n") / HELD).alias("parts"))
-    members = stored(members.join(parts, "component").select(
-        "doc_id", "copies", "component", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")), "clusters")
+    parts = members.groupBy("component", "top").agg(F.ceil(F.sum("n") / HELD).alias("parts"))
+    members = stored(members.join(parts, ["component", "top"]).select(
+        "doc_id", "copies", "component", "top", "upper", "parts",
+        F.pmod(F.xxhash64("doc_id"), "parts").alias("part")), "clusters")
 
     texts = (with_membership(docs, ["doc_id"], key_bitmap(members, ["doc_id"]), "_member").where("_member")
              .drop("_member").dropDuplicates(["doc_id"]).join(members, "doc_id"))
     tasks = (texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("component", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
-                     "part", "doc_id", "copies", "text"))
-    found = stored(tasks.groupBy("component", "left", "right")
+             .select("component", "top", F.least("part", "other").alias("left"),
+                     F.greatest("part", "other").alias("right"), "part", "upper", "doc_id", "copies", "text"))
+    found = stored(tasks.groupBy("component", "top", "left", "right")
                    .applyInPandas(_verify(size, percent), "a long, b long, links long"), "similar_sets")
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     groups = components(found.select("a", "b")).select(F.col("node").alias("first"), "component")

@@ -39,6 +39,8 @@ RECORDS = ("page_id long, url string, payload binary, payload_bytes long, payloa
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 GAP = 1 << 16
 LARGEST_READ = 1 << 23
+#: Archive bytes that one task reads, if there are more than one for each core.
+TASK_READ = 1 << 26
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
@@ -185,7 +187,10 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     With ``payloads=False`` the payload column stays null; it is checked all the same.
     """
     prepare_workers(index.sparkSession)
-    ordered = (index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # Index rows are tiny, so tasks are measured by the archives' bytes instead.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_READ))
+    ordered = (index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
                .sortWithinPartitions("archive", "offset"))
     return ordered.mapInArrow(_reader(payloads), RECORDS)
 

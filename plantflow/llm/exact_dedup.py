@@ -9,7 +9,8 @@ texts share a digest, they are told apart by their bytes.
 
 Defined results: a null text counts as empty; empty texts are equal to each
 other; of rows that repeat a document id with the same text, the first stays; a
-null id sorts after all others; an empty table gives an empty result.
+null id sorts after all others; an empty table gives an empty result; long texts
+are compared whole; further columns may have any names.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm.membership import AT, key_bitmap, located, stored, with_membership, without_rows
+from plantflow.llm.membership import AT, key_bitmap, located, stored, unlocated, with_membership, without_rows
 from plantflow.sources.sinks import fresh_location
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,8 +68,12 @@ def judged(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> Data
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     """
-    spark = docs.sparkSession
-    content = located(docs).select("doc_id", *AT, normalised(F.col("text")).alias("content"))
+    return _judged(located(docs), digest)
+
+
+def _judged(rows: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    spark = rows.sparkSession
+    content = rows.select("doc_id", *AT, normalised(F.col("text")).alias("content"))
     content = content.withColumn("digest", digest(F.col("content")))
     log = fresh_location(spark, "exact_dedup_log")
     prints = content.drop("content")
@@ -109,8 +114,8 @@ def _by_content(rows: DataFrame, columns: list[str]) -> DataFrame:
 def deduplicate(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
     rows = located(docs)
-    gone = stored(judged(rows).where("NOT kept").select(*AT), "exact_dedup_gone")
-    return without_rows(rows, gone, AT).select(*docs.columns)
+    gone = stored(_judged(rows).where("NOT kept").select(*AT), "exact_dedup_gone")
+    return unlocated(without_rows(rows, gone, AT), docs.columns)
 
 
 def exact_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantflow.llm import exact_dedup, near_dedup, near_vectors
 from plantflow.llm.components import components
-from plantflow.llm.membership import key_bitmap, with_membership, without_rows
+from plantflow.llm.membership import key_bitmap, passing_tables, stored, with_membership, without_rows
 
 
 def groups(ids: list, links: list[tuple]) -> dict:
@@ -76,6 +77,26 @@ def test_exact_copies_leave_the_first(spark):
     assert exact_dedup.deduplicate(docs.limit(0)).count() == 0
 
 
+def test_columns_may_have_any_names(spark):
+    names = ["_file", "_row", "_Row_", "_bucket", "_bits", "_maybe"]
+    docs = spark.createDataFrame([(k, "ab"[k % 2], *[f"{k}{n}" for n in names[:1]], *[k] * 5) for k in range(6)],
+                                 ["doc_id", "text", *names])
+    for some in (docs, docs.drop("_row"), docs.drop("_file")):
+        left = exact_dedup.deduplicate(some)
+        assert left.columns == some.columns
+        assert sorted(map(tuple, left.collect())) == sorted(map(tuple, some.where("doc_id < 2").collect()))
+        assert exact_dedup.judged(some).where("kept").count() == 2
+
+
+def test_passing_tables_are_removed(spark):
+    before = stored(spark.range(3), "kept")
+    with passing_tables(spark):
+        path = stored(spark.range(5), "passing").inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(path)
+    assert not os.path.exists(os.path.dirname(path))
+    assert before.count() == 3
+
+
 def word_sets(texts: dict, size: int) -> dict:
     found = {}
     for k, t in texts.items():

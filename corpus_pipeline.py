@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.llm import exact_dedup, language, near_dedup, packing
-from plantflow.llm.membership import AT, located, stored, without_rows
+from plantflow.llm.membership import AT, located, passing_tables, stored, unlocated, without_rows
+from plantflow.sources.sinks import fresh_location
 
-#: Below this score no language stands out; among four, chance gives 0.25.
-LEAST_LANGUAGE_SCORE = 0.3
+#: A language stands out if it scores this many times as much as the others on average.
+LEAD = 1.25
+
+
+def least_score(languages: int) -> float:
+    """The score from which the best of so many languages stands out; all scores add up to 1."""
+    return LEAD / (LEAD + languages - 1)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +32,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return docs
     rows = located(docs)
     found = language.identify(rows.select(*AT, "text"), model)
-    gone = stored(found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    gone = stored(found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < least_score(len(model.languages))))
                   .select(*AT), "rejected_languages")
-    return without_rows(rows, gone, AT).select(*docs.columns)
+    return unlocated(without_rows(rows, gone, AT), docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +44,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group linked by similar five-word shingles."""
-    groups = near_dedup.similar_groups(docs, size=5, percent=80)
-    gone = stored(groups.where("doc_id <> component_id").select("doc_id"), "near_copies")
+    location = fresh_location(spark, "near_copies")
+    with passing_tables(spark):
+        groups = near_dedup.similar_groups(docs, size=5, percent=80)
+        groups.where("doc_id <> component_id").select("doc_id").write.parquet(location)
+    gone = spark.read.schema("doc_id long").parquet(location)
     return without_rows(docs, gone, ["doc_id"])
 
 

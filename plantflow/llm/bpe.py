@@ -1,11 +1,10 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
-Spark higher-order functions fold the ranked merges over the bytes of distinct
-words, looking ranks up in a literal map.  The words of a bounded sample of
-documents are encoded this way once and sent to all tasks; they make up most of
-any text.  A word outside that dictionary is merged by the task that meets it,
-under the same ranks, so every text is encoded in full without moving tokens
-between tasks.  Decoding looks the ids' byte strings up and concatenates them.
+Documents are put together in blocks, and each block lists its distinct words.
+Spark higher-order functions fold the ranked merges over the bytes of every one
+of them; the documents then take their ids from the block's list.  Each block is
+one row, so no text or token moves between tasks.  Decoding looks the ids' byte
+strings up and concatenates them.
 
 Defined results: a null or empty text has no tokens; text that looks like a
 special token is ordinary text; an empty table gives an empty result.
@@ -16,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,11 +23,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm.tokens import PIECES, default_ranks, encoding, read_ranks
+from plantflow.llm.tokens import PIECES, default_ranks, read_ranks
 from plantflow.llm.workers import prepare_workers
 
 BUCKETS = 8192
 NO_RANK = 1 << 30
+#: Words of up to so many bytes are merged as numbers, pair by pair.
+SHORT = 64
+PAIR_ROWS = 1 << 16
+ID_BITS = 24
+#: Characters after which a block of documents is full.
+BLOCK = 1 << 25
 SLICE = 256
 
 
@@ -77,56 +83,129 @@ def merged_ids(word: Column, ranks: Column) -> Column:
                        lambda end: F.transform(tokens(end["line"]), rank))
 
 
-def encoded_words(docs: DataFrame, ranks: Column, sample: int) -> DataFrame:
-    """(word, ids) of the distinct words of ``sample`` documents."""
-    pieces = F.regexp_extract_all("text", F.lit(f"(?U){PIECES}"), F.lit(0))
-    words = docs.where("text IS NOT NULL").select("text").limit(sample).select(F.explode(pieces).alias("word")).distinct()
-    words = words.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    return words.select("word", merged_ids(F.encode("word", "UTF-8"), ranks).alias("ids"))
+def pair_table(ranks: dict[bytes, int]) -> Column:
+    """Which two ids merge into which third: a literal that is searched without a loop.
+
+    A pair is a number.  Those that share their last 16 bits are shifted together
+    to places in ``merged`` that are still free; a place holds pair and merged id.
+    """
+    count = max(ranks.values()) + 1
+    pairs = {ranks[token[:i]] * count + ranks[token[i:]]: rank for token, rank in ranks.items()
+             for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+    rows: dict[int, list[int]] = {}
+    for pair in pairs:
+        rows.setdefault(pair % PAIR_ROWS, []).append(pair)
+    room = max(PAIR_ROWS, 2 * len(pairs))
+    merged = [0] * (room + count * count // PAIR_ROWS + 1)
+    shifts = [0] * PAIR_ROWS
+    for row, members in sorted(rows.items(), key=lambda item: -len(item[1])):
+        shift = row * 40503 % room
+        while any(merged[shift + pair // PAIR_ROWS] for pair in members):
+            shift = (shift + 1) % room
+        shifts[row] = shift
+        for pair in members:
+            merged[shift + pair // PAIR_ROWS] = pair << ID_BITS | pairs[pair]
+    table = {"count": count, "bytes": [ranks[bytes([i])] for i in range(256)], "shifts": shifts, "merged": merged}
+    return F.from_json(F.lit(json.dumps(table)),
+                       "count bigint, bytes array<bigint>, shifts array<bigint>, merged array<bigint>")
+
+
+def merged_pairs(word: Column, table: Column) -> Column:
+    """The ids of one short word (binary): merges the first pair of lowest rank until none is left."""
+    def rank(a: Column, b: Column) -> Column:
+        pair = a * table["count"] + b
+        place = F.get(table["shifts"], pair.bitwiseAND(F.lit(PAIR_ROWS - 1)).cast("int")) + F.shiftright(pair, 16)
+        # Another pair's entry, or none, leaves a number beyond all ids.
+        return F.get(table["merged"], place.cast("int")).bitwiseXOR(F.shiftleft(pair, ID_BITS))
+
+    def merge(ids: Column, _: Column) -> Column:
+        def at(best: Column, near: Column) -> Column:
+            return _let(F.array_position(near, best).cast("int"), lambda i: F.concat(
+                F.slice(ids, F.lit(1), i - 1), F.array(best), F.slice(ids, i + 2, F.size(ids))))
+
+        near = F.zip_with(ids, F.slice(ids, F.lit(2), F.size(ids)), rank)
+        return _let(near, lambda n: _let(F.array_min(n), lambda best: F.when(best < 1 << ID_BITS, at(best, n)).otherwise(ids)))
+
+    digits = F.split(F.regexp_replace(F.hex(word), "(..)(?=.)", "$1 "), " ")
+    start = F.transform(digits, lambda d: F.get(table["bytes"], F.conv(d, 16, 10).cast("int")))
+    return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge).cast("array<int>")
+
+
+def encoded_words(words: Column, ranks: dict[bytes, int]) -> Column:
+    """The ids of each word of an array.
+
+    Merging pair by pair takes a long word's length squared; there every
+    occurrence of a pair is merged at once.
+    """
+    table, by_name = pair_table(ranks), rank_map(ranks)
+    return F.transform(words, lambda word: _let(F.encode(word, "UTF-8"), lambda it: F.when(
+        F.octet_length(it) <= SHORT, merged_pairs(it, table)).otherwise(merged_ids(it, by_name))))
 
 
-def _encoder(words, ranks):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(documents: int):
+    """Documents in blocks: each text as numbers of words in the block's list."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
         split = regex.compile(PIECES).findall
-        merge = encoding(ranks.value).encode_ordinary
-        known = dict(words.value)
-        bound = 2 * len(known) + (1 << 18)
+        doc_ids: list[int] = []
+        texts: list[bytes] = []
+        numbers: dict[str, int] = defaultdict(lambda: len(numbers))
+        size = 0
+
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary())),
+                 pa.array([list(numbers)], pa.list_(pa.string()))], names=["doc_ids", "texts", "words"])
+
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE):
-                part = batch.slice(start, SLICE)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                words = split(text.as_py() or "")
+                doc_ids.append(doc_id)
+                texts.append(np.fromiter(map(numbers.__getitem__, words), "<i4", len(words)).tobytes())
+                size += sum(map(len, words))
+                if len(doc_ids) >= documents or size >= BLOCK:
+                    yield block()
+                    doc_ids, texts, size = [], [], 0
+                    numbers.clear()
+        if doc_ids:
+            yield block()
+
+    return number
+
+
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each block with the ids of their words."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            doc_ids, texts, words = (batch.column(c)[row].values for c in ("doc_ids", "texts", "ids"))
+            lengths = words.value_lengths().to_numpy(zero_copy_only=False)
+            starts = np.cumsum(lengths) - lengths
+            flat = words.flatten().to_numpy(zero_copy_only=False).astype("<i4")
+            for first in range(0, len(doc_ids), SLICE):
                 ids, digests = [], []
-                for text in part.column("text").to_pylist():
-                    found: list[int] = []
-                    for word in split(text or ""):
-                        have = known.get(word)
-                        if have is None:
-                            have = known[word] = merge(word)
-                        found += have
-                    if len(known) > bound:
-                        known = dict(words.value)
-                    array = np.array(found, dtype="<u4")
-                    ids.append(array.view("<i4"))
-                    digests.append(hashlib.sha256(array.tobytes()).hexdigest())
+                for text in texts[first:first + SLICE]:
+                    numbers = np.frombuffer(text.as_py(), "<i4")
+                    sizes = lengths[numbers]
+                    ends = np.cumsum(sizes)
+                    within = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
+                    ids.append(flat[np.repeat(starts[numbers], sizes) + within])
+                    digests.append(hashlib.sha256(ids[-1].tobytes()).hexdigest())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())],
+                    [doc_ids[first:first + SLICE], pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())],
                     names=["doc_id", "ids", "ids_sha256"])
 
-    return encode
-
 
-def encode(docs: DataFrame, ranks_path: str, sample: int = 500) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, sample: int = 1 << 16) -> DataFrame:
     """Token ids (doc_id, ids, ids_sha256) of every document (doc_id, text).
 
-    ``sample``: documents whose words form the dictionary; it affects speed only.
+    ``sample``: most documents of a block, whose distinct words are encoded once;
+    it affects speed only.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    ranks = read_ranks(ranks_path)
-    words = {r["word"]: r["ids"] for r in encoded_words(docs, rank_map(ranks), sample).toLocalIterator()}
-    send = spark.sparkContext.broadcast
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(_encoder(send(words), send(ranks)), "doc_id long, ids array<int>, ids_sha256 string"))
+    prepare_workers(docs.sparkSession)
+    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _blocks(sample), "doc_ids array<bigint>, texts array<binary>, words array<string>")
+    return (blocks.select("doc_ids", "texts", encoded_words(F.col("words"), read_ranks(ranks_path)).alias("ids"))
+            .mapInArrow(_encoded, "doc_id long, ids array<int>, ids_sha256 string"))
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:

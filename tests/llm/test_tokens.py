@@ -52,6 +52,14 @@ def test_merges_fold_every_word(spark, ranks):
         assert r.ids == library.encode_ordinary(r.word)
 
 
+def test_all_words_of_a_block_are_merged_by_spark(spark, ranks):
+    library = tokens.encoding(ranks)
+    words = [" q" + chr(97 + i % 26) * (i % 90) + "xe"[i % 2] for i in range(700)]
+    frame = spark.createDataFrame([(words,)], "words array<string>")
+    folded = frame.select(bpe.encoded_words(F.col("words"), ranks).alias("ids")).first().ids
+    assert folded == [library.encode_ordinary(w) for w in words]
+
+
 def test_packing_places_every_token(spark, ranks):
     library = tokens.encoding(ranks)
     pick = random.Random(2)

@@ -63,3 +63,9 @@ def test_schedule_join_is_broadcast(spark, small_dir):
     t = Tables(spark, small_dir)
     plan = _plan(reports.daily_throughput(t.passages, t.plant_schedule))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_fixed_fact_removes_repeats_before_rows_grow(spark, small_dir):
+    fact = _builders(Tables(spark, small_dir))["passage_fact_fixed"]()
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join ") < plan.index("Aggregate ")

@@ -2,10 +2,7 @@
 
 Passage times are plant wall-clock values without a time zone; watermarks
 need instants, so the event time is the wall clock read as UTC, which is
-exact and free of daylight-saving gaps.  Sinks written from ``foreachBatch``
-put each micro-batch in its own folder named by batch id and overwrite it, so
-a batch replayed after a restart replaces its own output instead of adding to
-it.
+exact and free of daylight-saving gaps.
 """
 
 from __future__ import annotations
@@ -48,30 +45,6 @@ def wall_clock_of_ms(ms: int) -> _dt.datetime:
     return EPOCH_NTZ + _dt.timedelta(milliseconds=ms)
 
 
-class BatchLog:
-    """A sink of micro-batch outputs, one folder per batch id.
-
-    Writing a batch overwrites its folder, so replays are idempotent; reading
-    takes, per key, the row of the latest batch.
-    """
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def read(self, spark: SparkSession, schema) -> DataFrame:
-        from pyspark.sql import types as T
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(full).parquet(self.path)
-
-    def latest(self, spark: SparkSession, schema, keys: list[str]) -> DataFrame:
-        rows = self.read(spark, schema)
-        best = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(best, [*keys, "batch_id"]).drop("batch_id")
-
-
 def read_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """Streams the Parquet table ``name`` below ``root``: a table folder is
     watched for new files; a single file is picked out of its folder."""

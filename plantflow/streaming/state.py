@@ -1,166 +1,134 @@
-"""Keyed streaming state: vehicles in progress and repeat-failure alerts.
+"""Keyed state kept from streams: vehicles in progress and repeat-failure alerts.
 
-Both keep a small state per key with ``applyInPandasWithState`` (checkpointed,
-so it survives restarts) and emit the key's current row whenever it changes.
-Rows go to a ``BatchLog``; the result is the latest row per key, which does
-not depend on the order in which rows arrived.
+The state is stored in parts by vehicle, and each batch of rows is merged into the
+parts that it touches by joins and grouping, so a batch of any size takes few jobs
+and no call per key.  State, marks and alerts of a batch are released together.
+The result does not depend on the order in which rows arrive, and a batch that is
+replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from plantflow import rules as R
 from plantflow import schemas
-from plantflow.functions.clock import epoch_micros
 from plantflow.operators import passages as P
-from plantflow.shipping import ship_package
 from plantflow.sources import sinks
-from plantflow.streaming.common import BatchLog, read_stream
+from plantflow.sources.releases import PART, Releases, part_of, values
+from plantflow.streaming.common import read_stream
 
 V = list(R.VEHICLE)
 MILESTONE_CODES = [s for s, _ in R.MILESTONES]
 
+
+def stored_batch(store: Releases, rows: DataFrame, parts: int) -> tuple[DataFrame, list[str]]:
+    """A batch's rows, written once and read back, and the parts of the state that they touch."""
+    place = sinks.fresh_location(store.spark, "new_state")
+    sinks.overwrite_table(rows, place)
+    new = sinks.read_back(store.spark, place, schema=rows.schema)
+    return new, values(new.select(part_of(V, parts).alias(PART)))
+
+
+def follow(store: Releases, root: str, table: str, take: Callable[[Releases, DataFrame], None],
+           checkpoint: str) -> StreamingQuery:
+    """Takes in all rows of a table below ``root`` that arrived since the last run with this checkpoint."""
+    stream = read_stream(store.spark, root, table, schemas.TABLES[table])
+    return (stream.writeStream.foreachBatch(lambda rows, _: take(store, rows))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 # ---------------------------------------------------------------- vehicles in progress
 
-WIP_OUT = T.StructType([T.StructField(n, T.StringType()) for n in ("plant", "werk", "spj", "kanr",
-                                                                    "last_status")]
-                       + [T.StructField("last_micros", T.LongType()),
-                          T.StructField("shipped", T.BooleanType())])
-WIP_STATE = T.StructType([T.StructField("last_micros", T.LongType()),
-                          T.StructField("last_status", T.StringType())])
-
-
-def _wip_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Latest milestone of one (plant, vehicle).  Once it ships, that is reported
-    and its state removed at once."""
-    last_micros, last_status = state.get if state.exists else (None, None)
-    shipped = False
-    for pdf in batches:
-        shipped = shipped or bool((pdf["status0"] == R.SHIP_CHECKPOINT).any())
-        timed = pdf[pdf["micros"].notna()]
-        if not timed.empty:
-            best = timed.sort_values(["micros", "status0"]).iloc[-1]
-            cand = (int(best["micros"]), str(best["status0"]))
-            if last_micros is None or cand > (last_micros, last_status):
-                last_micros, last_status = cand
-    if shipped:
-        if state.exists:
-            state.remove()
-    else:
-        state.update((last_micros, last_status))
-    yield pd.DataFrame([{"plant": key[0], "werk": key[1], "spj": key[2], "kanr": key[3], "last_status": last_status,
-                         "last_micros": last_micros, "shipped": shipped}]).astype({"last_micros": "Int64"})
-
-
-def wip_state_updates(passages: DataFrame) -> DataFrame:
-    """Per (plant, vehicle) updates of the latest milestone from a passage stream.
-
-    A shipping passage counts even without a time.  No watermark is needed, so a
-    passage dated far ahead makes no later one late.
-    """
-    counts = F.col("mdatumzeit").isNotNull() | (F.col("status0") == R.SHIP_CHECKPOINT)
+IN_PROGRESS, SHIPPED = "in_progress", "shipped"
+IN_PLANT = ["plant", *V]
+WIP_STATE = "werk string, spj string, kanr string, plant string, last_status string, last_time timestamp_ntz"
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The latest milestone per plant and vehicle, and whether it has shipped."""
+    last = F.when(F.col("last_time").isNotNull(), F.struct("last_time", "last_status"))
+    return (rows.groupBy(*IN_PLANT).agg(F.max(last).alias("last"), F.bool_or("shipped").alias("shipped"))
+            .select(*V, "plant", "last.last_status", "last.last_time", "shipped"))
+
+
+def latest_milestones(passages: DataFrame) -> DataFrame:
+    """What some passages tell about each vehicle; a shipping passage counts even without a time."""
+    shipping = F.col("status0") == R.SHIP_CHECKPOINT
     df = P.with_plant(P.valid(passages)).where(
-        F.col("plant").isNotNull() & counts & F.col("status0").isin(*MILESTONE_CODES))
-    df = df.select("plant", *V, "status0", epoch_micros("mdatumzeit").alias("micros"))
-    return df.groupBy("plant", *V).applyInPandasWithState(
-        _wip_update, WIP_OUT, WIP_STATE, "update", GroupStateTimeout.NoTimeout)
+        F.col("plant").isNotNull() & (F.col("mdatumzeit").isNotNull() | shipping) & F.col("status0").isin(*MILESTONE_CODES))
+    return _latest(df.select(*IN_PLANT, F.col("status0").alias("last_status"), F.col("mdatumzeit").alias("last_time"),
+                             shipping.alias("shipped")))
 
 
-def wip_state_table(spark: SparkSession, log: BatchLog) -> DataFrame:
-    """Vehicles in progress: the latest update of every key that never shipped.
+def take_passages(store: Releases, passages: DataFrame, parts: int = 16) -> None:
+    """Brings the vehicles in progress up to date with a batch of passages.
 
-    A passage that arrives after its vehicle shipped starts new state, which the
-    earlier report of shipping overrules.
+    The state of a vehicle that ships is removed.  Only its key stays, among the
+    shipped ones, so that passages arriving later don't start new state.
     """
-    latest = log.latest(spark, WIP_OUT, ["plant", *V])
-    shipped = log.read(spark, WIP_OUT).where("shipped").select("plant", *V).distinct()
-    return latest.join(shipped, ["plant", *V], "left_anti").select(
-        *V, "plant", "last_status",
-        F.timestamp_add("MICROSECOND", F.col("last_micros"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-        .alias("last_time"))
+    new, touched = stored_batch(store, latest_milestones(passages), parts)
+    if not touched:
+        return
+    shipped = (store.read(SHIPPED, new.select(*IN_PLANT).schema, touched)
+               .unionByName(new.where("shipped").select(*IN_PLANT)).distinct())
+    known = store.read(IN_PROGRESS, WIP_STATE, touched).withColumn("shipped", F.lit(False))
+    open_ = _latest(known.unionByName(new)).join(shipped, IN_PLANT, "left_anti").select(*known.drop("shipped").columns)
+    store.publish({IN_PROGRESS: (open_.withColumn(PART, part_of(V, parts)), touched),
+                   SHIPPED: (shipped.withColumn(PART, part_of(V, parts)), touched)})
 
 
 def wip_state_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """Replays the passages through the keyed state and returns the vehicles
-    still in progress."""
-    ship_package(spark)
+    """Takes in the passages as a stream and returns the vehicles still in progress."""
     base = sinks.fresh_location(spark, "wip_state_stream")
-    log = BatchLog(f"{base}/log")
-    stream = read_stream(spark, root, "passages", schemas.PASSAGES)
-    q = (wip_state_updates(stream).writeStream.outputMode("update").foreachBatch(log.write)
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return wip_state_table(spark, log)
+    store = Releases(spark, f"{base}/store")
+    follow(store, root, "passages", take_passages, f"{base}/checkpoint").awaitTermination()
+    return store.read(IN_PROGRESS, WIP_STATE)
 
 
 # ---------------------------------------------------------------- repeat failures
 
-ALERT_OUT = T.StructType([T.StructField(n, T.StringType()) for n in ("werk", "spj", "kanr", "result_name")]
-                         + [T.StructField("third_micros", T.LongType()),
-                            T.StructField("failures", T.LongType()),
-                            T.StructField("alert", T.BooleanType())])
-ALERT_STATE = T.StructType([T.StructField("micros", T.ArrayType(T.LongType())),
-                            T.StructField("row_ids", T.ArrayType(T.LongType()))])
-
-
-def _alert_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Distinct failures of one (vehicle, test).  ``alert`` is true only in the
-    update that brings the third failure; later ones only correct the count."""
-    seen = {}
-    if state.exists:
-        micros, ids = state.get
-        seen = dict(zip(ids, micros))
-    before = len(seen)
-    for pdf in batches:
-        for rid, m in zip(pdf["row_id"].tolist(), pdf["micros"].tolist()):
-            seen.setdefault(int(rid), int(m))
-    if len(seen) == before:
-        return
-    state.update((list(seen.values()), list(seen.keys())))
-    if len(seen) >= 3:
-        third = sorted(seen.values())[2]
-        yield pd.DataFrame([{"werk": key[0], "spj": key[1], "kanr": key[2], "result_name": key[3],
-                             "third_micros": third, "failures": len(seen), "alert": before < 3}])
+FAILURES, ALERTS, RAISED = "failures", "alerts", "raised_alerts"
+TEST = [*V, "result_name"]
+ALERT = "werk string, spj string, kanr string, result_name string, third_fail_time timestamp_ntz, failures long"
 
 
-def alert_updates(results: DataFrame) -> DataFrame:
-    """Alert updates from a stream of test results."""
-    fails = results.where(F.col("result_value_id") == R.RESULT_FAIL)
-    df = fails.select(*V, "result_name", epoch_micros("capture_time").alias("micros"),
-                      F.xxhash64(*results.columns).alias("row_id"))
-    return df.groupBy(*V, "result_name").applyInPandasWithState(
-        _alert_update, ALERT_OUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout)
+def take_results(store: Releases, results: DataFrame, parts: int = 16) -> None:
+    """Brings failures and alerts up to date with a batch of test results.
+
+    ``raised_alerts`` gets each alert once, with the batch that brings the third
+    failure; failures that arrive later only correct the row in ``alerts``.
+    """
+    fails = results.where(F.col("result_value_id") == R.RESULT_FAIL).distinct()
+    new, touched = stored_batch(store, fails, parts)
+    if not touched:
+        return
+    failures = store.read(FAILURES, new.schema, touched).unionByName(new).distinct()
+    entries = store.stage(FAILURES, failures.withColumn(PART, part_of(V, parts)), touched)
+    alerts = repeat_failure_alerts(store.staged(entries, new.schema))
+    staged = store.stage(ALERTS, alerts.withColumn(PART, part_of(V, parts)), touched)
+    raised = store.staged(staged, ALERT).join(store.read(ALERTS, ALERT, touched), TEST, "left_anti")
+    batch = sinks.fresh_location(store.spark, RAISED).rsplit("/", 1)[1]
+    store.commit(entries + staged + store.stage(RAISED, raised.withColumn(PART, F.lit(batch))))
 
 
 def repeat_failure_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Replays the test results through the alert state and returns the alerts."""
-    ship_package(spark)
+    """Takes in the test results as a stream and returns the alerts."""
     base = sinks.fresh_location(spark, "repeat_failure_alerts")
-    log = BatchLog(f"{base}/log")
-    stream = read_stream(spark, root, "test_results", schemas.TEST_RESULTS)
-    q = (alert_updates(stream).writeStream.outputMode("update").foreachBatch(log.write)
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    latest = log.latest(spark, ALERT_OUT, [*V, "result_name"])
-    return latest.select(*V, "result_name",
-                         F.timestamp_add("MICROSECOND", F.col("third_micros"),
-                                         F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-                         .alias("third_fail_time"), "failures")
+    store = Releases(spark, f"{base}/store")
+    follow(store, root, "test_results", take_results, f"{base}/checkpoint").awaitTermination()
+    return store.read(ALERTS, ALERT)
 
 
 def repeat_failure_alerts(results: DataFrame) -> DataFrame:
-    """Batch form: the third distinct failure per (vehicle, test) and the count."""
+    """The third distinct failure per (vehicle, test) and their count."""
     fails = results.where(F.col("result_value_id") == R.RESULT_FAIL).distinct()
-    counts = fails.groupBy(*V, "result_name").agg(F.count(F.lit(1)).alias("failures"))
-    w = Window.partitionBy(*V, "result_name").orderBy("capture_time")
+    counts = fails.groupBy(*TEST).agg(F.count(F.lit(1)).alias("failures"))
+    w = Window.partitionBy(*TEST).orderBy("capture_time")
     third = fails.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 3) \
-        .select(*V, "result_name", F.col("capture_time").alias("third_fail_time"))
-    return third.join(counts, [*V, "result_name"]).select(
-        *V, "result_name", "third_fail_time", "failures")
+        .select(*TEST, F.col("capture_time").alias("third_fail_time"))
+    return third.join(counts, TEST).select(*TEST, "third_fail_time", "failures")

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from plantflow import schemas
-from plantflow.streaming import sessions, slices
+from plantflow.sources.releases import Releases
+from plantflow.streaming import sessions, slices, state
 
 AS_OF = dt.datetime(2025, 2, 1)
 
@@ -43,3 +44,18 @@ def test_a_wrong_date_makes_no_later_passage_late(spark, tmp_path, kind):
         wanted = sessions.session_rows(passages)
     found = spark.read.parquet(closed).unionByName(spark.read.parquet(left))
     assert rows(found.select(*wanted.columns)) == rows(wanted)
+
+
+def test_shipped_vehicles_leave_no_state(spark, tmp_path):
+    """Made-up passages in three deliveries; one of a shipped vehicle arrives after it shipped."""
+    def deliver(*found):
+        made_up = [("78", "2025", kanr, "1010", None, code, "MEB", None, None, None, None, time) for kanr, code, time in found]
+        spark.createDataFrame(made_up, schemas.PASSAGES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/passages.parquet")
+        state.follow(store, str(tmp_path), "passages", state.take_passages, f"{tmp_path}/checkpoint").awaitTermination()
+        return {(r.kanr, r.last_status, r.last_time) for r in store.read(state.IN_PROGRESS, state.WIP_STATE).collect()}
+
+    store = Releases(spark, f"{tmp_path}/store")
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    assert deliver(("1", "M100", early), ("2", "Z700", late), ("2", "M100", late)) == {("1", "M100", early), ("2", "Z700", late)}
+    assert deliver(("1", "V900", None), ("2", "Z900", early)) == {("2", "Z700", late)}
+    assert deliver(("1", "Z900", late), ("3", "R100", early)) == {("2", "Z700", late), ("3", "R100", early)}

@@ -59,3 +59,18 @@ def test_shipped_vehicles_leave_no_state(spark, tmp_path):
     assert deliver(("1", "M100", early), ("2", "Z700", late), ("2", "M100", late)) == {("1", "M100", early), ("2", "Z700", late)}
     assert deliver(("1", "V900", None), ("2", "Z900", early)) == {("2", "Z700", late)}
     assert deliver(("1", "Z900", late), ("3", "R100", early)) == {("2", "Z700", late), ("3", "R100", early)}
+
+
+def test_alerts_are_raised_once(spark, tmp_path):
+    """Made-up failures in deliveries; the last one is taken in twice, as after a restart."""
+    def failures(*hours):
+        made_up = [("78", "2025", "1", dt.datetime(2025, 1, 1, h), "T", "13", None, None) for h in hours]
+        return spark.createDataFrame(made_up, schemas.TEST_RESULTS)
+
+    store, raised = Releases(spark, f"{tmp_path}/store"), []
+    for batch in (failures(5, 6, 6), failures(9), failures(1, 9), failures(1, 9)):
+        state.take_results(store, batch)
+        raised.append(store.read(state.RAISED, state.ALERT).count())
+    assert raised == [0, 1, 1, 1]
+    alert = store.read(state.ALERTS, state.ALERT).first()
+    assert (alert.third_fail_time.hour, alert.failures) == (6, 4)

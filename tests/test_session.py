@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from plantflow.session import scaling_session
 
 
@@ -11,6 +13,8 @@ def test_large_shuffles_get_more_tasks(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions") == "8"
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     session.conf.set(size, "64k")
-    groups = [s.range(400_000).selectExpr("id * 7 AS id").groupBy("id").count().rdd.getNumPartitions() for s in (spark, session)]
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    groups = [s.range(400_000).selectExpr("id * 7 AS id").groupBy("id").count()
+              .select(F.spark_partition_id().alias("task")).distinct().count() for s in (spark, session)]
     assert groups[0] <= 8 < groups[1]
     assert spark.conf.get(size) != "64k"

@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
-Documents are put together in blocks, and each block lists its distinct words.
-Spark higher-order functions fold the ranked merges over the bytes of every one
-of them; the documents then take their ids from the block's list.  Each block is
-one row, so no text or token moves between tasks.  Decoding looks the ids' byte
-strings up and concatenates them.
+Each task lists the distinct words of its documents, in short rows that come
+before the documents that need them.  Spark higher-order functions fold the
+ranked merges over the bytes of every listed word; the documents then take their
+ids from the list.  No text or token moves between tasks, and none holds more than
+a few documents at a time.  Decoding looks the ids' byte strings up and
+concatenates them.
 
 Defined results: a null or empty text has no tokens; text that looks like a
 special token is ordinary text; an empty table gives an empty result.
@@ -15,7 +16,6 @@ from __future__ import annotations
 import hashlib
 import json
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.llm.tokens import PIECES, default_ranks, read_ranks
-from plantflow.llm.workers import prepare_workers
+from plantflow.llm.workers import prepare_workers, tidy
 
 BUCKETS = 8192
 NO_RANK = 1 << 30
@@ -32,9 +32,10 @@ NO_RANK = 1 << 30
 SHORT = 64
 PAIR_ROWS = 1 << 16
 ID_BITS = 24
-#: Characters after which a block of documents is full.
-BLOCK = 1 << 25
-SLICE = 256
+#: Distinct words after which a task starts a new list of them.
+LISTED = 1 << 20
+#: Words of a row, and documents or word occurrences after which a row is passed on.
+WORDS, SLICE, OCCURRENCES = 1024, 64, 1 << 18
 
 
 def rank_map(ranks: dict[bytes, int]) -> Column:
@@ -142,70 +143,98 @@ def encoded_words(words: Column, ranks: dict[bytes, int]) -> Column:
         F.octet_length(it) <= SHORT, merged_pairs(it, table)).otherwise(merged_ids(it, by_name))))
 
 
-def _blocks(documents: int):
-    """Documents in blocks: each text as numbers of words in the block's list."""
+def _numbered(documents: int):
+    """Texts as numbers of words; each word is listed before the first text that has it.
+
+    A row holds either new words or documents.  ``restart`` marks the first row of
+    a new list, which begins when the old one has enough words or documents.
+    """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
         split = regex.compile(PIECES).findall
+        numbers: dict[str, int] = {}
+        new: list[str] = []
         doc_ids: list[int] = []
         texts: list[bytes] = []
-        numbers: dict[str, int] = defaultdict(lambda: len(numbers))
-        size = 0
+        listed, restart = 0, True
 
-        def block() -> pa.RecordBatch:
+        def row(doc_ids: list, texts: list, words: list) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary())),
-                 pa.array([list(numbers)], pa.list_(pa.string()))], names=["doc_ids", "texts", "words"])
+                [pa.array([restart]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary())),
+                 pa.array([words], pa.list_(pa.string()))], names=["restart", "doc_ids", "texts", "words"])
 
+        def rows() -> Iterator[pa.RecordBatch]:
+            nonlocal restart
+            for k in range(0, len(new), WORDS):
+                yield row([], [], new[k:k + WORDS])
+                restart = False
+            yield row(doc_ids, texts, [])
+            restart = False
+
+        size = 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = split(text.as_py() or "")
+                for word in words:
+                    if word not in numbers:
+                        numbers[word] = len(numbers)
+                        new.append(word)
                 doc_ids.append(doc_id)
                 texts.append(np.fromiter(map(numbers.__getitem__, words), "<i4", len(words)).tobytes())
-                size += sum(map(len, words))
-                if len(doc_ids) >= documents or size >= BLOCK:
-                    yield block()
-                    doc_ids, texts, size = [], [], 0
-                    numbers.clear()
+                size += len(words)
+                listed += 1
+                full = listed >= documents or len(numbers) >= LISTED
+                if full or len(doc_ids) >= SLICE or size >= OCCURRENCES:
+                    yield from rows()
+                    new, doc_ids, texts, size = [], [], [], 0
+                if full:
+                    numbers, listed, restart = {}, 0, True
         if doc_ids:
-            yield block()
+            yield from rows()
 
     return number
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each block with the ids of their words."""
+    """The documents with the ids of their words, which earlier rows of the task list."""
+    nothing = np.empty(0, "<i4")
+    flat, lengths = [nothing], [nothing]
     for batch in batches:
         for row in range(batch.num_rows):
             doc_ids, texts, words = (batch.column(c)[row].values for c in ("doc_ids", "texts", "ids"))
-            lengths = words.value_lengths().to_numpy(zero_copy_only=False)
-            starts = np.cumsum(lengths) - lengths
-            flat = words.flatten().to_numpy(zero_copy_only=False).astype("<i4")
-            for first in range(0, len(doc_ids), SLICE):
-                ids, digests = [], []
-                for text in texts[first:first + SLICE]:
-                    numbers = np.frombuffer(text.as_py(), "<i4")
-                    sizes = lengths[numbers]
-                    ends = np.cumsum(sizes)
-                    within = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
-                    ids.append(flat[np.repeat(starts[numbers], sizes) + within])
-                    digests.append(hashlib.sha256(ids[-1].tobytes()).hexdigest())
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids[first:first + SLICE], pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())],
-                    names=["doc_id", "ids", "ids_sha256"])
+            if batch.column("restart")[row].as_py():
+                flat, lengths = [nothing], [nothing]
+            if len(words):
+                lengths.append(words.value_lengths().to_numpy(zero_copy_only=False).astype("<i4"))
+                flat.append(words.flatten().to_numpy(zero_copy_only=False).astype("<i4"))
+            if not len(doc_ids):
+                continue
+            flat, lengths = [np.concatenate(flat)], [np.concatenate(lengths)]
+            starts = np.cumsum(lengths[0], dtype=np.int64) - lengths[0]
+            ids, digests = [], []
+            for text in texts:
+                numbers = np.frombuffer(text.as_py(), "<i4")
+                sizes = lengths[0][numbers]
+                ends = np.cumsum(sizes, dtype=np.int64)
+                within = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
+                ids.append(flat[0][np.repeat(starts[numbers], sizes) + within])
+                digests.append(hashlib.sha256(ids[-1].tobytes()).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())],
+                names=["doc_id", "ids", "ids_sha256"])
 
 
 def encode(docs: DataFrame, ranks_path: str, sample: int = 1 << 16) -> DataFrame:
     """Token ids (doc_id, ids, ids_sha256) of every document (doc_id, text).
 
-    ``sample``: most documents of a block, whose distinct words are encoded once;
-    it affects speed only.
+    ``sample``: most documents that share a list of distinct words, each of which
+    is encoded once; it affects speed only.
     """
     prepare_workers(docs.sparkSession)
-    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _blocks(sample), "doc_ids array<bigint>, texts array<binary>, words array<string>")
-    return (blocks.select("doc_ids", "texts", encoded_words(F.col("words"), read_ranks(ranks_path)).alias("ids"))
-            .mapInArrow(_encoded, "doc_id long, ids array<int>, ids_sha256 string"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        tidy(_numbered(sample)), "restart boolean, doc_ids array<bigint>, texts array<binary>, words array<string>")
+    return (rows.select("restart", "doc_ids", "texts", encoded_words(F.col("words"), read_ranks(ranks_path)).alias("ids"))
+            .mapInArrow(tidy(_encoded), "doc_id long, ids array<int>, ids_sha256 string"))
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:

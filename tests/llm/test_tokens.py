@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,19 @@ def test_all_words_of_a_block_are_merged_by_spark(spark, ranks):
     assert folded == [library.encode_ordinary(w) for w in words]
 
 
+def test_words_are_passed_on_in_short_rows(ranks):
+    texts = [f" word{chr(97 + k % 26)}x{k}" * 3 for k in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    rows = [r for b in bpe._numbered(1 << 16)(iter([batch])) for r in b.to_pylist()]
+    assert max(len(r["words"]) for r in rows) <= bpe.WORDS and max(len(r["doc_ids"]) for r in rows) <= bpe.SLICE
+    words, found = [], []
+    for r in rows:
+        words += r["words"]
+        found += ["".join(words[n] for n in np.frombuffer(t, "<i4")) for t in r["texts"]]
+    assert found == texts and len(set(words)) == len(words)
+    assert [r["restart"] for r in rows] == [True] + [False] * (len(rows) - 1)
+
+
 def test_packing_places_every_token(spark, ranks):
     library = tokens.encoding(ranks)
     pick = random.Random(2)

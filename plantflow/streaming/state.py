@@ -103,17 +103,17 @@ def take_results(store: Releases, results: DataFrame, parts: int = 16) -> None:
     ``raised_alerts`` gets each alert once, with the batch that brings the third
     failure; failures that arrive later only correct the row in ``alerts``.
     """
-    fails = results.where(F.col("result_value_id") == R.RESULT_FAIL).distinct()
-    new, touched = stored_batch(store, fails, parts)
+    fails = results.where(F.col("result_value_id") == R.RESULT_FAIL)
+    touched = values(fails.select(part_of(V, parts).alias(PART)))
     if not touched:
         return
-    failures = store.read(FAILURES, new.schema, touched).unionByName(new).distinct()
+    failures = store.read(FAILURES, fails.schema, touched).unionByName(fails).distinct()
     entries = store.stage(FAILURES, failures.withColumn(PART, part_of(V, parts)), touched)
-    alerts = repeat_failure_alerts(store.staged(entries, new.schema))
+    alerts = third_failures(store.staged(entries, fails.schema))
     staged = store.stage(ALERTS, alerts.withColumn(PART, part_of(V, parts)), touched)
     raised = store.staged(staged, ALERT).join(store.read(ALERTS, ALERT, touched), TEST, "left_anti")
     batch = sinks.fresh_location(store.spark, RAISED).rsplit("/", 1)[1]
-    store.commit(entries + staged + store.stage(RAISED, raised.withColumn(PART, F.lit(batch))))
+    store.commit(entries + staged + store.stage_part(RAISED, raised, batch))
 
 
 def repeat_failure_alerts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -126,9 +126,13 @@ def repeat_failure_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_failure_alerts(results: DataFrame) -> DataFrame:
     """The third distinct failure per (vehicle, test) and their count."""
-    fails = results.where(F.col("result_value_id") == R.RESULT_FAIL).distinct()
-    counts = fails.groupBy(*TEST).agg(F.count(F.lit(1)).alias("failures"))
+    return third_failures(results.where(F.col("result_value_id") == R.RESULT_FAIL).distinct())
+
+
+def third_failures(fails: DataFrame) -> DataFrame:
+    """The same of failures that are known to be distinct, for which their keys and times are enough."""
+    counts = fails.groupBy(*TEST).agg(F.count(F.lit(1)).alias("failures")).where("failures >= 3")
     w = Window.partitionBy(*TEST).orderBy("capture_time")
-    third = fails.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 3) \
+    third = fails.select(*TEST, "capture_time").withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 3) \
         .select(*TEST, F.col("capture_time").alias("third_fail_time"))
     return third.join(counts, TEST).select(*TEST, "third_fail_time", "failures")

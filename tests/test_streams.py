@@ -74,3 +74,13 @@ def test_alerts_are_raised_once(spark, tmp_path):
     assert raised == [0, 1, 1, 1]
     alert = store.read(state.ALERTS, state.ALERT).first()
     assert (alert.third_fail_time.hour, alert.failures) == (6, 4)
+
+
+def test_failures_are_written_to_the_state_only(spark, tmp_path, monkeypatch):
+    """Made-up failures; the batch must not be stored aside before it is merged."""
+    monkeypatch.setattr(state, "stored_batch", None)
+    made_up = [("78", "2025", "1", dt.datetime(2025, 1, 1, h), "T", "13", None, None) for h in (3, 4, 4, 5)]
+    store = Releases(spark, f"{tmp_path}/store")
+    state.take_results(store, spark.createDataFrame(made_up, schemas.TEST_RESULTS))
+    alert = store.read(state.RAISED, state.ALERT).first()
+    assert (alert.third_fail_time.hour, alert.failures) == (5, 3)

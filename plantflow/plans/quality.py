@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plantflow import rules as R
 from plantflow.operators import passages as P
 from plantflow.plans import facts, gates, wip
+from plantflow.session import scaling_session
 from plantflow.sources import sinks
 from plantflow.sources.tables import Tables
 
@@ -146,7 +147,8 @@ def vehicle_timeline(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def direct_run_rate_job(spark: SparkSession, root: str) -> DataFrame:
-    g = gates.GateInputs(Tables(spark, root))
+    # Gate rows compress to about a hundredth of what sorting them takes.
+    g = gates.GateInputs(Tables(scaling_session(spark, part="2m"), root))
     return direct_run_rate(finished_vehicles(g.t.passages, g.t.plant_schedule), gates.history_gates(g))
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTS = 1000
 
 
-def scaling_session(spark: SparkSession) -> SparkSession:
+def scaling_session(spark: SparkSession, part: str = "16m") -> SparkSession:
     """A session with the settings of ``spark`` that shuffles into many small parts.
 
     With a fixed number of parts, a task's share and so its memory grow with the
     tables.  Files are read in small pieces for the same reason.  Rows of one busy
     vehicle, which share a part, are split among tasks where a join allows it.
+
+    ``part``: shuffled bytes that one task aims to read.  They are compressed; rows
+    that repeat much take many times that room once a task sorts them.
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -21,6 +24,6 @@ def scaling_session(spark: SparkSession) -> SparkSession:
             session.conf.set(key, value)
     session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(SHUFFLE_PARTS))
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32m")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", part)
     session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
     return session

@@ -142,3 +142,10 @@ def test_final_inspections_have_a_slice(spark, small_dir):
     covered = P.with_production_day(rows.select("plant", "capture_time"), t.plant_schedule, ts="capture_time")
     assert rows.where("day_start IS NOT NULL").count() > 0
     assert rows.where("day_start IS NULL").count() == covered.where(F.col("day_start").isNull()).count()
+
+
+def test_direct_runs_shuffle_into_small_parts(spark, small_dir):
+    """Sorting a part takes many times its compressed size."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own = quality.direct_run_rate_job(spark, small_dir).sparkSession
+    assert own.conf.get(size) == "2m" != spark.conf.get(size)

@@ -30,8 +30,9 @@ BUCKETS = 8192
 NO_RANK = 1 << 30
 #: Words of up to so many bytes are merged as numbers, pair by pair.
 SHORT = 64
-PAIR_ROWS = 1 << 16
 ID_BITS = 24
+#: Places that are tried at a time for the pairs of one first id.
+TRIED = 4096
 #: Distinct words after which a task starts a new list of them.
 LISTED = 1 << 20
 #: Words of a row, and documents or word occurrences after which a row is passed on.
@@ -87,49 +88,53 @@ def merged_ids(word: Column, ranks: Column) -> Column:
 def pair_table(ranks: dict[bytes, int]) -> Column:
     """Which two ids merge into which third: a literal that is searched without a loop.
 
-    A pair is a number.  Those that share their last 16 bits are shifted together
-    to places in ``merged`` that are still free; a place holds pair and merged id.
+    The pairs with the same first id are shifted together to places in ``merged``
+    that are still free.  The second id then tells a pair's place, which holds the
+    first id (from 1) and the merged one.
     """
     count = max(ranks.values()) + 1
-    pairs = {ranks[token[:i]] * count + ranks[token[i:]]: rank for token, rank in ranks.items()
-             for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
-    rows: dict[int, list[int]] = {}
-    for pair in pairs:
-        rows.setdefault(pair % PAIR_ROWS, []).append(pair)
-    room = max(PAIR_ROWS, 2 * len(pairs))
-    merged = [0] * (room + count * count // PAIR_ROWS + 1)
-    shifts = [0] * PAIR_ROWS
-    for row, members in sorted(rows.items(), key=lambda item: -len(item[1])):
-        shift = row * 40503 % room
-        while any(merged[shift + pair // PAIR_ROWS] for pair in members):
-            shift = (shift + 1) % room
-        shifts[row] = shift
-        for pair in members:
-            merged[shift + pair // PAIR_ROWS] = pair << ID_BITS | pairs[pair]
-    table = {"count": count, "bytes": [ranks[bytes([i])] for i in range(256)], "shifts": shifts, "merged": merged}
-    return F.from_json(F.lit(json.dumps(table)),
-                       "count bigint, bytes array<bigint>, shifts array<bigint>, merged array<bigint>")
+    rows: dict[int, dict[int, int]] = {}
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            if token[:i] in ranks and token[i:] in ranks:
+                rows.setdefault(ranks[token[:i]], {})[ranks[token[i:]]] = rank
+    room = max(TRIED, 3 * sum(map(len, rows.values())))
+    merged = np.zeros(room + TRIED + count, np.int64)
+    shifts = np.zeros(count, np.int64)
+    for first, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+        start, found = first * 40503 % room, np.empty(0, np.int64)
+        while not len(found):
+            if start + TRIED + count > len(merged):
+                merged = np.concatenate([merged, np.zeros(TRIED + count, np.int64)])
+            found = np.arange(start, start + TRIED)
+            for second in row:
+                found = found[merged[found + second] == 0]
+                if not len(found):
+                    break
+            start += TRIED
+        shifts[first] = found[0]
+        merged[found[0] + np.fromiter(row, np.int64)] = (first + 1 << ID_BITS) + np.fromiter(row.values(), np.int64)
+    table = {"bytes": [ranks[bytes([i])] for i in range(256)], "shifts": shifts.tolist(), "merged": merged.tolist()}
+    return F.from_json(F.lit(json.dumps(table)), "bytes array<int>, shifts array<int>, merged array<bigint>")
 
 
 def merged_pairs(word: Column, table: Column) -> Column:
     """The ids of one short word (binary): merges the first pair of lowest rank until none is left."""
     def rank(a: Column, b: Column) -> Column:
-        pair = a * table["count"] + b
-        place = F.get(table["shifts"], pair.bitwiseAND(F.lit(PAIR_ROWS - 1)).cast("int")) + F.shiftright(pair, 16)
-        # Another pair's entry, or none, leaves a number beyond all ids.
-        return F.get(table["merged"], place.cast("int")).bitwiseXOR(F.shiftleft(pair, ID_BITS))
+        # Another first id's entry, or none, leaves a number beyond all ids.
+        return F.get(table["merged"], F.get(table["shifts"], a) + b).bitwiseXOR(F.shiftleft((a + 1).cast("long"), ID_BITS))
 
     def merge(ids: Column, _: Column) -> Column:
         def at(best: Column, near: Column) -> Column:
             return _let(F.array_position(near, best).cast("int"), lambda i: F.concat(
-                F.slice(ids, F.lit(1), i - 1), F.array(best), F.slice(ids, i + 2, F.size(ids))))
+                F.slice(ids, F.lit(1), i - 1), F.array(best.cast("int")), F.slice(ids, i + 2, F.size(ids))))
 
         near = F.zip_with(ids, F.slice(ids, F.lit(2), F.size(ids)), rank)
         return _let(near, lambda n: _let(F.array_min(n), lambda best: F.when(best < 1 << ID_BITS, at(best, n)).otherwise(ids)))
 
-    digits = F.split(F.regexp_replace(F.hex(word), "(..)(?=.)", "$1 "), " ")
-    start = F.transform(digits, lambda d: F.get(table["bytes"], F.conv(d, 16, 10).cast("int")))
-    return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge).cast("array<int>")
+    # As ISO-8859-1 each byte is one character.
+    start = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda c: F.get(table["bytes"], F.ascii(c)))
+    return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge)
 
 
 def encoded_words(words: Column, ranks: dict[bytes, int]) -> Column:

@@ -61,6 +61,21 @@ def test_all_words_of_a_block_are_merged_by_spark(spark, ranks):
     assert folded == [library.encode_ordinary(w) for w in words]
 
 
+def test_first_and_second_id_lead_to_the_merged_one(spark):
+    """A small vocabulary in which most letters can be merged with each other."""
+    ranks = {bytes([i]): i for i in range(256)}
+    for a in range(97, 117):
+        ranks |= {bytes([a, b]): len(ranks) + k for k, b in enumerate(range(97 + a % 3, 117))}
+    table = spark.range(1).select(bpe.pair_table(ranks).alias("t")).first().t
+    found = {}
+    for a in range(len(ranks)):
+        for b in range(len(ranks)):
+            entry = table.merged[table.shifts[a] + b] ^ (a + 1 << bpe.ID_BITS)
+            if entry < 1 << bpe.ID_BITS:
+                found[a, b] = entry
+    assert found == {(t[0], t[1]): rank for t, rank in ranks.items() if len(t) == 2}
+
+
 def test_words_are_passed_on_in_short_rows(ranks):
     texts = [f" word{chr(97 + k % 26)}x{k}" * 3 for k in range(5000)]
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})

option_failure_lift: split orders into option codes after the shuffle

Symptom: with 40 times the sf0.1 orders and test results, tasks spilled 512 MB to disk.
Evidence: every order became one row per option code before two shuffles and a sort; those three stages did all the spilling. Tests were also joined with the options twice, once for the totals.
Fix: whole orders are shuffled by vehicle and split there, in small parts whose number grows with the tables; the totals come from the same join.
Effect: at 1 GB of input CPU 1100 -> 794 s, shuffle 1.87 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.17 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 705 -> 230 MB; at 6 GB of input CPU 5242 -> 3607 s, shuffle 9.61 -> 6.31 GB, spill 2.18 -> 0.00 GB, read 1.80 -> 1.04 GB, longest task 66 -> 7 s, peak JVM execution memory of a task 906 -> 255 MB; with hot keys, at 1 GB of input CPU 1038 -> 810 s, shuffle 1.87 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.17 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 705 -> 230 MB.

@@ -95,17 +95,24 @@ def retest_before_shipping(measurements: DataFrame, in_progress: DataFrame) -> D
 
 
 def option_failure_lift(orders: DataFrame, results: DataFrame) -> DataFrame:
-    """Failure rate of each test with and without each vehicle option."""
-    codes = F.explode(F.split("pnrstring", " "))
-    options = (orders.select("werk", "spj", F.col("kanr0").alias("kanr"), codes.alias("option"))
-               .where("option <> ''").distinct())
-    tested = (results.where(F.col("result_value_id").isin(R.RESULT_PASS, R.RESULT_FAIL)).groupBy(*V, "result_name")
-              .agg(F.max((F.col("result_value_id") == R.RESULT_FAIL).cast("bigint")).alias("fail"))
-              .join(options.select(*V).distinct(), V, "left_semi"))
-    totals = tested.groupBy("werk", "result_name").agg(F.count("*").alias("all_tested"), F.sum("fail").alias("all_failed"))
+    """Failure rate of each test with and without each vehicle option.
+
+    Orders move to their vehicle's task as they are, without repeats, and are split
+    into codes only there: the codes are many times as many rows as the orders.
+    A vehicle with options also counts under the empty code, which no option has:
+    what is counted there are all vehicles, so tests and options meet only once.
+    """
+    codes = F.split("pnrstring", " ")
+    ordered = (orders.where(F.exists(codes, lambda code: code != ""))
+               .select("werk", "spj", F.col("kanr0").alias("kanr"), "pnrstring").dropna(subset=V).distinct())
+    options = ordered.repartition(*V).select(*V, F.explode(F.array_union(codes, F.array(F.lit("")))).alias("option")).distinct()
+    tested = (results.where(F.col("result_value_id").isin(R.RESULT_PASS, R.RESULT_FAIL) & F.col("result_name").isNotNull())
+              .groupBy(*V, "result_name").agg(F.max((F.col("result_value_id") == R.RESULT_FAIL).cast("bigint")).alias("fail")))
     rows = tested.join(options, V).groupBy("werk", "result_name", "option").agg(
         F.count("*").alias("tested"), F.sum("fail").alias("failed"))
-    rows = rows.join(totals, ["werk", "result_name"]).select(
+    test = Window.partitionBy("werk", "result_name")
+    totals = [F.max(F.when(F.col("option") == "", F.col(c))).over(test).alias(f"all_{c}") for c in ("tested", "failed")]
+    rows = rows.select("*", *totals).where("option <> ''").select(
         "werk", "result_name", "option", "tested", "failed", (F.col("failed") / F.col("tested")).alias("fail_rate"),
         (F.col("all_tested") - F.col("tested")).alias("other_tested"),
         (F.col("all_failed") - F.col("failed")).alias("other_failed"))
@@ -162,7 +169,8 @@ def retest_before_shipping_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def option_failure_lift_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+    # A vehicle's codes take many times the room of its order, which is what is shuffled.
+    t = Tables(scaling_session(spark, part="2m"), root)
     return option_failure_lift(t.vehicle_orders, t.test_results)
 
 

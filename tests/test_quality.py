@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import statistics
 import uuid
 
@@ -54,6 +55,24 @@ def test_option_lift(spark):
     assert tuple(found["AA1"])[3:] == (2, 1, 0.5, 1, 0, None)
 
 
+def test_option_lift_of_odd_rows(spark):
+    orders = table(spark, "vehicle_orders", [
+        {"werk": w, "spj": "2025", "knr": "1", "kanr0": k, "pnrstring": o}
+        for w, k, o in (("78", "1", " AA1  BB2"), ("78", "1", " AA1  BB2"), ("78", "1", "AA1 CC3"), ("78", "2", "aa1"), ("78", "3", ""),
+                        ("78", None, "AA1"), (None, "1", "AA1"))])
+    results = table(spark, "test_results", [
+        {"werk": w, "spj": "2025", "kanr": k, "result_name": n, "result_value_id": v}
+        for w, k, n, v in (("78", "1", "T", "13"), ("78", "1", "T", "13"), ("78", "2", "T", "13"), ("78", "3", "T", "10"),
+                           ("78", "1", None, "13"), ("78", None, "T", "13"), (None, "1", "T", "10"), ("78", "2", "U", None))])
+    found = quality.option_failure_lift(orders, results)
+    assert sorted(map(tuple, found.collect())) == [
+        ("78", "T", option, 1, 1, 1.0, 1, 1, 1.0) for option in ("AA1", "BB2", "CC3", "aa1")]
+    # Orders are shuffled whole, not as one row for each of their codes.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(werk#\d+, spj#\d+, kanr#\d+, option#", plan)
+    assert quality.option_failure_lift(orders.limit(0), results).count() == 0
+
+
 def test_timeline_numbers_all_events(spark, small_dir):
     found = quality.vehicle_timeline(quality.vehicle_events(Tables(spark, small_dir))).toPandas()
     keys = ["werk", "spj", "kanr"]

@@ -26,6 +26,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,8 @@ PIECE = 1 << 14
 RATE = 0.005
 #: The largest log odds that a bit is given.
 BOUND = 9
+#: Adds up what the predictors say of the same bit, and hands a bit's error to them all.
+SAME_BIT = np.tile(np.eye(8, dtype=np.float32), len(TABLES))
 FIRST_WEIGHTS = np.full((GATES, 8 * len(TABLES)), 0.4 / UNIT, np.float32)
 POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64))
 
@@ -80,16 +83,18 @@ def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _slots(hashes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table positions (contexts, bytes, 8) of all bits and the bits themselves."""
-    shift = np.arange(7, -1, -1)
-    nodes = ((data[:, None] | 256) >> (shift + 1)).astype(np.uint32) * np.uint32(0x9E3779B1)
-    slots = np.empty((len(TABLES), len(data), 8), np.int32)
+    """Table positions (contexts, 8, bytes) of all bits and the bits themselves."""
+    shift = np.arange(7, -1, -1, dtype=np.uint32)[:, None]
+    read = data.astype(np.uint32)
+    nodes = ((read | 256) >> (shift + 1)) * np.uint32(0x9E3779B1)
+    codes = ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+    slots = np.empty((len(TABLES), 8, len(data)), np.int32)
     for k, bits in enumerate(TABLES):
-        code = ((hashes[k] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)[:, None] ^ nodes
+        code = codes[k] ^ nodes
         code ^= code >> np.uint32(15)
         code *= np.uint32(0x85EBCA6B)
         slots[k] = (code >> np.uint32(32 - bits)).view(np.int32) + STARTS[k]
-    return slots, ((data[:, None] >> shift) & 1).astype(np.int8)
+    return slots, ((read >> shift) & 1).astype(np.int8)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +135,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 hashes, data, sizes = _contexts(own.column("word").to_pylist())
                 slots, bits = _slots(hashes, data)
                 weight = np.repeat(np.array(own.column("count").to_pylist(), np.float32), sizes * 8)
-                ones = bits.ravel() == 1
-                for slot in slots.reshape(len(TABLES), -1):
+                ones = bits.T.ravel() == 1
+                for slot in slots.transpose(0, 2, 1).reshape(len(TABLES), -1):
                     np.add.at(seen[1], slot[ones], weight[ones])
                     np.add.at(seen[0], slot[~ones], weight[~ones])
     for place, seen in tables.items():
@@ -180,36 +185,36 @@ def looked_up(words: list[bytes], odds: np.ndarray, often: np.ndarray) -> tuple[
     hashes, data, sizes = _contexts(words)
     slots, bits = _slots(hashes, data)
     rows = np.empty((len(data), FIELDS), np.int8)
-    rows[:, 0] = often[slots[-1, :, 0]]
-    right = 2 * bits - 1
-    for k in range(len(TABLES)):
-        rows[:, 1 + 8 * k:9 + 8 * k] = odds[slots[k]] * right
+    rows[:, 0] = often.take(slots[-1, 0])
+    rows[:, 1:] = (odds.take(slots) * (2 * bits - 1)).reshape(FIELDS - 1, -1).T
     return rows, sizes
 
 
-def mixed(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The predictors' log odds of every bit, added up with the gate's weights."""
-    parts = rows[:, 1:] * weights[rows[:, 0]]
-    return sum(parts[:, 8 * k:8 * k + 8] for k in range(len(TABLES)))
-
-
-def read(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def read(rows: np.ndarray, weights: np.ndarray, last: bool = False) -> tuple[float, np.ndarray]:
     """Natural log probability of a text's rows, and the weights after reading them.
 
-    Every block is predicted with the weights that the blocks before it left.
+    Every block is predicted with the weights that the blocks before it left.  If
+    nothing is read after the rows, the ``last`` block changes no weights.
     """
     total, start, size = 0.0, 0, FIRST_BLOCK
     while start < len(rows):
         part = rows[start:start + size]
-        right = 1 / (1 + np.exp(np.clip(-mixed(part, weights), -BOUND, BOUND)))
-        both = right[:, :4] * right[:, 4:]
-        both = both[:, :2] * both[:, 2:]
-        total += float(np.log(both[:, 0] * both[:, 1]).sum(dtype=np.float64))
-        push = part[:, 1:] * np.tile(1 - right, len(TABLES))
-        chosen = (part[:, 0] == np.arange(GATES)[:, None]).astype(np.float32)
+        gate, said = part[:, 0], part.astype(np.float32)[:, 1:]
+        parts = weights.take(gate, axis=0)
+        parts *= said
+        right = 1 / (1 + np.exp(np.clip(-(parts @ SAME_BIT.T), -BOUND, BOUND)))
+        both = np.ascontiguousarray(right.T)
+        while len(both) > 1:
+            both = both[:len(both) // 2] * both[len(both) // 2:]
+        total += float(np.log(both[0]).sum(dtype=np.float64))
+        start += size
+        if last and start >= len(rows):
+            break
+        chosen = (gate == np.arange(GATES)[:, None]).astype(np.float32)
+        push = (1 - right) @ SAME_BIT
+        push *= said
         change = RATE / UNIT * (chosen @ push) / (chosen.sum(axis=1, keepdims=True) + 64)
         weights = (weights + change).astype(np.float32)
-        start += size
         size = min(2 * size, LAST_BLOCK)
     return total, weights
 
@@ -239,7 +244,7 @@ class Frequent:
 
     def find(self, words: list[bytes]) -> np.ndarray:
         """Each word's number, or -1."""
-        return np.array([self.number.get(w, -1) for w in words])
+        return np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
 
     def section(self, numbers: np.ndarray) -> int:
         """The section that most of the words are typical of."""
@@ -259,20 +264,21 @@ class Reader:
         self.odds, self.often, self.frequent = odds, often, frequent
         self.ready = [dict(words) for words in frequent.ready]
 
-    def read(self, words: list[bytes], place: int, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """Natural log probability of a text in a section, and the weights after reading it."""
+    def read(self, words: list[bytes], place: int, weights: np.ndarray, last: bool = False) -> tuple[float, np.ndarray]:
+        """Natural log probability of a text in a section, and the weights after reading
+        it, which are not up to date if it is the ``last`` to be read with them."""
         total, ready = 0.0, self.ready[place]
         for k in range(0, len(words), PIECE):
             piece = words[k:k + PIECE]
-            new = [w for w in set(piece) if w not in ready]
+            new = set(piece).difference(ready)
             if new:
                 if sum(map(len, self.ready)) + len(new) > REMEMBERED:
                     self.ready = [dict(known) for known in self.frequent.ready]
                     ready = self.ready[place]
-                    new = [w for w in set(piece) if w not in ready]
-                ready.update(word_rows(new, self.odds[place], self.often[place]))
+                    new = set(piece).difference(ready)
+                ready.update(word_rows(list(new), self.odds[place], self.often[place]))
             rows = np.frombuffer(b"".join(map(ready.__getitem__, piece)), np.int8).reshape(-1, FIELDS)
-            found, weights = read(rows, weights)
+            found, weights = read(rows, weights, last and k + PIECE >= len(words))
             total += found
         return total, weights
 
@@ -320,7 +326,7 @@ def _scorer(model, base, weights: np.ndarray):
                     own = frequent.find(words)
                     known = own[own >= 0]
                     rare = [words[k] for k in np.flatnonzero(own < 0).tolist()]
-                    score = reader.read(words, frequent.section(own), weights)[0]
+                    score = reader.read(words, frequent.section(own), weights, last=True)[0]
                     rows.append((len(words), len(known), float(frequent.scores[known].sum()), rare,
                                  score / math.log(10) - naming))
                 columns = [part.column("doc_id"), *zip(*rows)]

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,6 +199,24 @@ def test_text_scores_are_probabilities(spark):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_reading_ends_without_learning_from_the_last_block():
+    some = np.random.default_rng(5)
+    rows = some.integers(-127, 128, (language_model.FIRST_BLOCK + 40, language_model.FIELDS)).astype(np.int8)
+    rows[:, 0] = some.integers(0, language_model.GATES, len(rows))
+    start = language_model.FIRST_WEIGHTS
+    total, weights = language_model.read(rows, start)
+    first = language_model.read(rows[:language_model.FIRST_BLOCK], start)[1]
+    again, left = language_model.read(rows, start, last=True)
+    assert again == total and (left == first).all() and (weights != first).any()
+    # The first block, bit by bit.
+    wanted = 0.0
+    for gate, *said in rows[:language_model.FIRST_BLOCK].tolist():
+        for bit in range(8):
+            odds = sum(float(start[gate, k]) * said[k] for k in range(bit, len(said), 8))
+            wanted -= math.log1p(math.exp(-max(-language_model.BOUND, min(language_model.BOUND, odds))))
+    assert math.isclose(language_model.read(rows[:language_model.FIRST_BLOCK], start)[0], wanted, rel_tol=1e-5)
+
+
 def test_text_scores_adapt_to_a_long_text(spark):
     """The model gets used to a text unlike its training texts: later words cost less."""
     training = spark.createDataFrame(made_up(6, 40), "doc_id long, text string, section string")
